@@ -49,7 +49,7 @@ def holdout_exact(df: DataFrame, key: str, seed: int, fraction: float = 0.2,
 
 def epochs(df: DataFrame, n_epochs: int) -> DataFrame:
     """One copy of every row per epoch 1..n_epochs."""
-    return df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(n_epochs))).cast("int"))
+    return df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(n_epochs)).cast("array<int>")))
 
 
 def epoch_orders(df: DataFrame, key: str, subset_col: str, fixed_subsets: list[str], n_epochs: int,
