@@ -73,10 +73,14 @@ def batch_groups(positions: DataFrame, group_cols: list[str], batch_col: Column,
         *group_cols,
         "_batch",
         F.size("_rows").cast("int").alias("n_rows"),
-        *[F.transform("_rows", lambda r, c=c: r[c]).alias(c) for c in value_cols],
+        *[F.transform("_rows", _field(c)).alias(c) for c in value_cols],
     )
 
 
+def _field(name: str):
+    return lambda r: r[name]
+
+
 def shard_counts(n_rows: Column, batch: int, shards: int, shard: Column) -> Column:
     """Batches that shard ``shard`` gets when ceil(n/batch) batches are dealt round-robin."""
     n_batches = F.ceil(n_rows / F.lit(batch))

@@ -189,8 +189,9 @@ def materialize_training_cache(spark: SparkSession, data_dir: str, shards: int =
     ranked = S.hash_positions(rows, "filepath", SPLIT_SEED, "cache", ["set"])
     dealt = ranked.withColumn("shard", (F.col("position") % F.lit(shards)).cast("int"))
     path = scratch_path(spark, "training-cache")
-    dealt.select("set", "shard", "position", "value", "label").write.partitionBy("set", "shard").parquet(path)
-    written = spark.read.parquet(path)
+    frozen = dealt.select("set", "shard", "position", "value", "label")
+    frozen.write.partitionBy("set", "shard").parquet(path)
+    written = spark.read.schema(frozen.schema).parquet(path)
     counts = written.groupBy("set", "shard").agg(F.count(F.lit(1)).alias("n_rows"))
     counts.coalesce(1).write.json(path + "/_row_counts")
     return spark.read.schema("set string, shard int, n_rows bigint").json(path + "/_row_counts")
@@ -214,3 +215,89 @@ def write_table_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_compacted(spark, f"{data_dir.rstrip('/')}/review_files.parquet")
+
+
+def _write_with_counts(df: DataFrame, partition_cols: list[str], count_cols: list[str], name: str) -> str:
+    """Write ``df`` partitioned by ``partition_cols`` and store exact row counts beside it."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.partitionBy(*partition_cols).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    written.groupBy(*count_cols).agg(F.count(F.lit(1)).alias("n_rows")).coalesce(1).write.json(path + "/_row_counts")
+    return path
+
+
+def table_training_feed(spark: SparkSession, data_dir: str, epochs: int = 5) -> DataFrame:
+    """Per split, epoch and worker: full batches of 64 examples, frozen as files trainers read.
+
+    Every epoch of a split is a hash order of its rows (fresh per epoch for
+    train, fixed for val); position p goes to step p div 128 and worker
+    (p mod 128) div 64, and the n mod 128 rows at the end sit the epoch out.
+    """
+    global_batch = BATCH_PER_WORKER * WORKERS
+    rows = reviews(spark, data_dir).where(F.col("set") == "train").select("filepath", "value", "label")
+    split = S.random_split(rows, "filepath", SPLIT_SEED)
+    salt = F.when(F.col("split") == "val", F.lit("feed:fixed")).otherwise(F.concat(F.lit("feed:"), F.col("epoch").cast("string")))
+    ranked = S.hash_positions(S.epochs(split, epochs), "filepath", SPLIT_SEED, salt, ["split", "epoch"], "position", "_n")
+    used = ranked.where(F.col("position") < F.floor(F.col("_n") / F.lit(global_batch)) * F.lit(global_batch))
+    placed = used.select(
+        "split",
+        "epoch",
+        (F.floor(F.col("position") % F.lit(global_batch) / F.lit(BATCH_PER_WORKER))).cast("int").alias("worker"),
+        F.floor(F.col("position") / F.lit(global_batch)).cast("int").alias("_step"),
+        "position",
+        F.col("value").alias("texts"),
+        F.col("label").alias("labels"),
+    )
+    batches = S.batch_groups(placed, ["split", "epoch", "worker"], F.col("_step"), ["texts", "labels"])
+    feed = batches.select("split", "epoch", "worker", F.col("_batch").cast("int").alias("step"), "n_rows", "texts", "labels")
+    path = _write_with_counts(feed, ["split", "worker"], ["split", "epoch", "worker"], "table-feed")
+    return spark.read.schema(feed.schema).parquet(path).select("split", "epoch", "worker", "step", "n_rows", "texts", "labels")
+
+
+def folder_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches of 32 per subset in a repeatable order, batch i dealt to shard i mod 2."""
+    subsets = folder_subsets(spark, data_dir)
+    ranked = S.hash_positions(subsets, "filepath", HOLDOUT_SEED, "batches", ["subset"])
+    placed = ranked.select(
+        "subset",
+        F.floor(F.col("position") / F.lit(FOLDER_BATCH)).cast("int").alias("_b"),
+        "position",
+        F.col("text").alias("texts"),
+        F.col("label").alias("labels"),
+    )
+    batches = S.batch_groups(placed, ["subset"], F.col("_b"), ["texts", "labels"])
+    return batches.select(
+        "subset",
+        F.col("_batch").cast("int").alias("batch_index"),
+        (F.col("_batch") % F.lit(FOLDER_SHARDS)).cast("int").alias("shard"),
+        "n_rows",
+        "texts",
+        "labels",
+    )
+
+
+VOCABULARY_SIZE = 20000
+
+
+def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedwright.operators import vocabulary as V
+
+    return V.build_vocabulary(reviews(spark, data_dir).where(F.col("set") == "train"), VOCABULARY_SIZE)
+
+
+def build_word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_vocabulary(spark, data_dir)
+
+
+def encode_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedwright.operators import vocabulary as V
+
+    vocab = word_vocabulary(spark, data_dir)
+    return V.encode(reviews(spark, data_dir).where(F.col("set") == "test"), vocab)
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from feedwright.operators import vocabulary as V
+
+    return V.coverage(reviews(spark, data_dir), word_vocabulary(spark, data_dir))
