@@ -128,3 +128,34 @@ def exclusive_running_sum(
         .withColumn(out_col, F.col("_off") + F.col("_in"))
         .drop("_bucket", "_in", "_off")
     )
+
+
+def sorted_positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                     position_col: str = "position") -> DataFrame:
+    """Add a 0-based position along ``order_cols`` within each group, for any orderable keys.
+
+    Rows are range-partitioned and sorted on (group, order) as ``orderBy``
+    would, so every task holds a contiguous slice of the order.  The slice
+    index and the row's index inside its slice give a per-(group, slice)
+    count table, small enough to turn into running offsets with a window,
+    which is joined back.  ``order_cols`` must make the order total within a
+    group, so positions are the same on every run and after task retries.
+    """
+    spark = df.sparkSession
+    keys = [*group_cols, *order_cols]
+    ordered = df.repartitionByRange(default_buckets(spark), *keys).sortWithinPartitions(*keys)
+    tagged = ordered.withColumn("_slice", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    slices = tagged.groupBy(*group_cols, "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        *group_cols, "_slice", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        tagged.join(offsets, [*group_cols, "_slice"], "inner")
+        .withColumn(position_col, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("long"))
+        .drop("_slice", "_local", "_first", "_offset")
+    )

@@ -68,3 +68,33 @@ def publish_table(df: DataFrame, table: str, location: str | None = None) -> Dat
         writer = writer.option("path", location)
     writer.saveAsTable(table)
     return spark.table(table)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Version folders ``v<12 digits>`` under ``root`` whose write completed."""
+    from feedwright.session import list_children, path_exists
+
+    names = [n for n in list_children(spark, root) if n.startswith("v") and n[1:].isdigit()]
+    return sorted(n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS"))
+
+
+def read_latest_version(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(f"{root}/{versions[-1]}")
+
+
+def write_new_version(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version folder of ``root`` and return a scan of it.
+
+    Readers keep seeing the previous version until the new folder's
+    ``_SUCCESS`` marker exists, so a failed write leaves the table as it was.
+    """
+    spark = df.sparkSession
+    versions = committed_versions(spark, root)
+    number = int(versions[-1][1:]) + 1 if versions else 1
+    path = f"{root.rstrip('/')}/v{number:012d}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
