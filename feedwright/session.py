@@ -93,3 +93,22 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs), once per session.
+
+    The package folder is zipped into the shared folder and added with
+    ``addPyFile``, so executors on other machines import the same code.
+    """
+    import os
+    import shutil
+
+    flag = "feedwright.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="feedwright-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "feedwright"), "zip", os.path.dirname(package_dir), "feedwright")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")

@@ -9,7 +9,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None or v is pd.NaT or v is pd.NA:
+    if v is None or v is pd.NaT or v is pd.NA or v is np.ma.masked:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -26,6 +26,10 @@ def _norm(v):
     if hasattr(v, "tzinfo") and hasattr(v, "year"):
         ts = pd.Timestamp(v)
         return _norm(ts)
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
