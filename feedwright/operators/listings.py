@@ -359,3 +359,53 @@ def pack_bins(files: DataFrame, max_files: int = MAX_FILES_PER_BIN, max_bytes: i
         F.col("_bin0") + 1 + F.floor((F.col("_i") - F.col("_room")) / F.col("_per_bin"))
     )
     return placed.select("bucket_name", "rel_path", "weight", bin_of.cast("int").alias("bin"))
+
+
+def prunable_markers(listing: DataFrame) -> DataFrame:
+    """Directory markers of current listings with no file anywhere below them.
+
+    A file lies below marker M exactly when M is one of the file's '/'-ending
+    prefixes, so the markers to keep are the distinct prefixes of files; the
+    rest is an anti join, which equals pruning bottom-up until nothing changes.
+    """
+    cur = current_listing(listing)
+    markers = cur.where(is_marker(F.col("object_name"))).select("bucket_name", F.col("object_name").alias("rel_path"))
+    occupied = (
+        cur.where(~is_marker(F.col("object_name")) & (F.instr("object_name", "/") > 0))
+        .select("bucket_name", F.explode(dir_prefixes(F.col("object_name"))).alias("rel_path"))
+        .distinct()
+    )
+    return markers.join(occupied, ["bucket_name", "rel_path"], "left_anti").select(
+        "bucket_name", "rel_path", depth(F.col("rel_path")).alias("depth")
+    )
+
+
+def resume_status(listing: DataFrame, state: DataFrame) -> DataFrame:
+    """Per (source_root, dest_root) with state: current files, those up to date, and those left to copy."""
+    files = current_files(listing)
+    pairs = state.select("source_root", "dest_root").distinct()
+    targets = files.join(pairs, "source_root")
+    saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"))
+    joined = targets.join(saved, STATE_KEY, "left")
+    current = (F.col("_saved_ms") == F.col("mtime_ms")) & (F.col("_saved_size") == F.col("size"))
+    counts = joined.groupBy("source_root", "dest_root").agg(
+        F.count(F.lit(1)).alias("n_files"), F.count(F.when(F.coalesce(current, F.lit(False)), 1)).alias("n_current")
+    )
+    return pairs.join(counts, ["source_root", "dest_root"], "left").select(
+        "source_root", "dest_root",
+        F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
+        F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
+        (F.coalesce("n_files", F.lit(0)) - F.coalesce("n_current", F.lit(0))).cast("long").alias("n_to_copy"),
+    )
+
+
+def tree_entries(listing: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
+    """Files and listed markers of a bucket's current listing under ``prefix``, once each."""
+    cur = current_listing(listing.where(F.col("bucket_name") == bucket))
+    if prefix:
+        cur = cur.where(F.col("object_name").startswith(prefix))
+    return cur.select(
+        F.col("object_name").alias("rel_path"), is_marker(F.col("object_name")).alias("is_dir"),
+        F.when(is_marker(F.col("object_name")), F.lit(0)).otherwise(F.col("size")).cast("long").alias("size"),
+        F.unix_millis("last_modified").alias("mtime_ms"),
+    )
