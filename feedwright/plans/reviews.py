@@ -301,3 +301,65 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from feedwright.operators import vocabulary as V
 
     return V.coverage(reviews(spark, data_dir), word_vocabulary(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_REVIEWS = """
+files AS (SELECT DISTINCT ON (filepath) * FROM review_files),
+parts AS (
+  SELECT *, string_split(filepath, '/')[-1] AS name, string_split(filepath, '/')[-2] AS cls,
+         string_split(filepath, '/')[-3] AS st
+  FROM files),
+reviews AS (
+  SELECT split_part(split_part(name, '.', 1), '_', 1) AS sample_id, content AS value,
+         CASE WHEN len(string_split(split_part(name, '.', 1), '_')) >= 2
+              THEN string_split(split_part(name, '.', 1), '_')[2] END AS sample_label,
+         filepath, split_part(name, '.', 1) AS filename,
+         CASE WHEN len(string_split(name, '.')) >= 2 THEN string_split(name, '.')[2] END AS extension,
+         st AS set, CASE cls WHEN 'neg' THEN 0 ELSE 1 END AS label
+  FROM parts
+  WHERE st IN ('train', 'test') AND cls IN ('neg', 'pos') AND content IS NOT NULL
+    AND NOT (starts_with(name, '.') OR starts_with(name, '_')))"""
+
+INGEST_REVIEWS_SQL = f"WITH {_REVIEWS}\nSELECT * FROM reviews\n"
+
+REVIEW_QUARANTINE_SQL = """
+WITH files AS (SELECT filepath, count(*) AS copies, any_value(content) AS content FROM review_files GROUP BY filepath),
+parts AS (
+  SELECT *, string_split(filepath, '/')[-1] AS name, string_split(filepath, '/')[-2] AS cls,
+         string_split(filepath, '/')[-3] AS st
+  FROM files),
+checked AS (
+  SELECT filepath, copies, CASE
+      WHEN starts_with(name, '.') OR starts_with(name, '_') THEN 'hidden'
+      WHEN content IS NULL THEN 'unreadable'
+      WHEN cls NOT IN ('neg', 'pos') OR st NOT IN ('train', 'test') THEN 'unlabelled'
+      WHEN NOT regexp_full_match(name, '[0-9]+_[0-9]+\\.txt') THEN 'bad_name'
+      WHEN (cls = 'neg' AND NOT TRY_CAST(regexp_extract(name, '_([0-9]+)\\.', 1) AS BIGINT) BETWEEN 1 AND 4)
+        OR (cls = 'pos' AND NOT TRY_CAST(regexp_extract(name, '_([0-9]+)\\.', 1) AS BIGINT) BETWEEN 7 AND 10) THEN 'bad_rating'
+    END AS reason
+  FROM parts)
+SELECT filepath, reason, copies FROM checked WHERE reason IS NOT NULL
+"""
+
+REVIEW_LENGTH_STATS_SQL = f"""
+WITH {_REVIEWS},
+words AS (SELECT set, label, octet_length(encode(value)) AS n_bytes, len(regexp_extract_all(value, '\\S+')) AS n_words FROM reviews)
+SELECT set, label, count(*) AS n_files, sum(n_bytes) AS total_bytes, CAST(min(n_words) AS INTEGER) AS min_words,
+       CAST(max(n_words) AS INTEGER) AS max_words, avg(n_words) AS avg_words,
+       count(*) FILTER (WHERE n_words > 126) AS n_truncated
+FROM words GROUP BY set, label
+"""
+
+WORD_VOCABULARY_SQL = f"""
+WITH {_REVIEWS},
+words AS (
+  SELECT unnest(regexp_extract_all(replace(lower(value), '<br />', ' '), '[\\p{{L}}\\p{{N}}'']+')) AS token
+  FROM reviews WHERE set = 'train'),
+counted AS (SELECT token, count(*) AS count FROM words GROUP BY token),
+ranked AS (SELECT token, count, row_number() OVER (ORDER BY count DESC, token) AS r FROM counted)
+SELECT token, CAST(r + 3 AS INTEGER) AS id, count FROM ranked WHERE r <= 20000
+UNION ALL
+SELECT * FROM (VALUES ('[PAD]', 0, NULL), ('[UNK]', 1, NULL), ('[CLS]', 2, NULL), ('[SEP]', 3, NULL)) AS s(token, id, count)
+"""
