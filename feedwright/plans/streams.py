@@ -22,3 +22,18 @@ def stream_train_log_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.stream_review_ingest(spark, data_dir, scratch_path(spark, "stream-reviews"))
+
+
+def stream_listing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.stream_listing_catalog(spark, data_dir, scratch_path(spark, "stream-catalog"))
+
+
+def stream_sync_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.stream_sync_queue(spark, data_dir, scratch_path(spark, "stream-queue"))
+
+
+SYNC_QUEUE_SQL = """
+SELECT bucket_name, object_name, last_modified, size, etag, min(listed_at) AS first_listed_at
+FROM object_listing WHERE NOT ends_with(object_name, '/')
+GROUP BY bucket_name, object_name, last_modified, size, etag
+"""

@@ -161,3 +161,66 @@ def latest_batch_exists(spark: SparkSession, table: str, batch_id: int) -> bool:
     return any(
         n.startswith("batch_id=") and int(n.split("=")[1]) < batch_id for n in list_children(spark, table)
     )
+
+
+# Object listings ------------------------------------------------------------------
+
+CATALOG_STATE_COLS = ["bucket_name", "object_name", "last_modified", "size", "etag", "content_type", "first_seen", "last_seen"]
+VERSION_KEY = ["bucket_name", "object_name", "last_modified", "size", "etag"]
+
+
+def stream_listing_catalog(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
+    """Object catalog kept current from arriving listing rows, in any arrival order.
+
+    Each batch merges its rows into the previous catalog version with the
+    associative, idempotent catalog merge, so a late row can only lower
+    ``first_seen`` or lose to a later listing; ``present`` is recomputed from
+    the merged sightings.  Versions are per batch id, so a replay rewrites its
+    own folder.
+    """
+    from feedwright.operators import listings as LS
+
+    out = f"{root}/catalog"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        entries = LS.catalog_rows(batch)
+        prev = latest_version(spark, out, batch_id)
+        if prev:
+            entries = entries.unionByName(spark.read.parquet(prev).select(*CATALOG_STATE_COLS))
+        LS.merge_catalog(entries).write.mode("overwrite").parquet(f"{out}/{version_name(batch_id)}")
+
+    stream = source if source is not None else stream_table(spark, data_dir, "object_listing", max_files)
+    run_available(stream, f"{root}/checkpoint", handle)
+    return spark.read.parquet(latest_version(spark, out))
+
+
+def stream_sync_queue(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None,
+                      source: DataFrame | None = None) -> DataFrame:
+    """One copy request per new file version (bucket, name, time, size, etag; nulls equal).
+
+    A batch appends requests only for versions absent from the queue so far;
+    an earlier listing of a queued version arriving late lowers its
+    ``first_listed_at`` in the queue's next version instead of adding a row.
+    """
+    from feedwright.operators.listings import is_marker
+
+    out = f"{root}/queue"
+    requests = f"{root}/requests"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.where(~is_marker(F.col("object_name"))).groupBy(*VERSION_KEY).agg(
+            F.min("listed_at").alias("first_listed_at"))
+        prev = latest_version(spark, out, batch_id)
+        if prev:
+            old = spark.read.parquet(prev)
+            fresh = seen.join(old, [seen[c].eqNullSafe(old[c]) for c in VERSION_KEY], "left_anti")
+            queue = old.unionByName(seen).groupBy(*VERSION_KEY).agg(F.min("first_listed_at").alias("first_listed_at"))
+        else:
+            fresh, queue = seen, seen
+        fresh.write.mode("overwrite").parquet(f"{requests}/{version_name(batch_id)}")
+        queue.write.mode("overwrite").parquet(f"{out}/{version_name(batch_id)}")
+
+    stream = source if source is not None else stream_table(spark, data_dir, "object_listing", max_files)
+    run_available(stream, f"{root}/checkpoint", handle)
+    return spark.read.parquet(latest_version(spark, out))
