@@ -26,6 +26,8 @@ def _norm(v):
     if hasattr(v, "tzinfo") and hasattr(v, "year"):
         ts = pd.Timestamp(v)
         return _norm(ts)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, np.ndarray) and v.ndim == 0:
         return _norm(v.item())
     if isinstance(v, (bytearray, memoryview)):
