@@ -13,9 +13,16 @@ from feedwright.plans import evaluation as P
 from tests.frames import assert_same_rows
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def outputs(sf_dir):
-    df = pd.read_parquet(os.path.join(sf_dir, "eval_outputs.parquet"))
+def outputs(data_dir):
+    df = pd.read_parquet(os.path.join(data_dir, "eval_outputs.parquet"))
     df = df.drop_duplicates(["run_id", "sample_key"]).copy()
     df["z"] = df["logits"].apply(lambda a: np.asarray(a, dtype=np.float64))
     df["k"] = df["z"].apply(len)
@@ -27,7 +34,7 @@ def bce(z, y):
     return max(z, 0) - z * y + math.log1p(math.exp(-abs(z)))
 
 
-def test_binary_metrics(spark, sf_dir, outputs):
+def test_binary_metrics(spark, data_dir, outputs):
     rows = []
     for (run, split), g in outputs[outputs.k == 1].groupby(["run_id", "split"]):
         kept = g[g.label.notna() & ~g.nan]
@@ -39,7 +46,7 @@ def test_binary_metrics(spark, sf_dir, outputs):
                      float(np.mean((z > 0.5) == (y == 1))) if n else None,
                      float(np.mean((z > 0) == (y == 1))) if n else None))
     want = pd.DataFrame(rows, columns=["run_id", "split", "n", "n_excluded", "loss", "accuracy", "accuracy_at_zero"])
-    assert_same_rows(P.evaluate_binary_run(spark, sf_dir).toPandas(), want, ["run_id", "split"], rel=1e-9)
+    assert_same_rows(P.evaluate_binary_run(spark, data_dir).toPandas(), want, ["run_id", "split"], rel=1e-9)
 
 
 def logsumexp(a):
@@ -47,7 +54,7 @@ def logsumexp(a):
     return m + math.log(np.exp(a - m).sum())
 
 
-def test_multiclass_metrics_and_confusion(spark, sf_dir, outputs):
+def test_multiclass_metrics_and_confusion(spark, data_dir, outputs):
     rows, cells = [], {}
     for (run, split), g in outputs[outputs.k == 10].groupby(["run_id", "split"]):
         kept = g[g.label.notna() & ~g.nan]
@@ -60,12 +67,12 @@ def test_multiclass_metrics_and_confusion(spark, sf_dir, outputs):
         n = len(kept)
         rows.append((run, split, n, len(g) - n, float(np.mean(nll)) if n else None, float(np.mean(hits)) if n else None))
     want = pd.DataFrame(rows, columns=["run_id", "split", "n", "n_excluded", "nll", "accuracy"])
-    assert_same_rows(P.evaluate_multiclass_run(spark, sf_dir).toPandas(), want, ["run_id", "split"], rel=1e-9)
+    assert_same_rows(P.evaluate_multiclass_run(spark, data_dir).toPandas(), want, ["run_id", "split"], rel=1e-9)
     conf = pd.DataFrame([(*k, v) for k, v in cells.items()], columns=["run_id", "split", "label", "predicted", "n"])
-    assert_same_rows(P.multiclass_confusion(spark, sf_dir).toPandas(), conf, ["run_id", "split", "label", "predicted"])
+    assert_same_rows(P.multiclass_confusion(spark, data_dir).toPandas(), conf, ["run_id", "split", "label", "predicted"])
 
 
-def test_roc_auc_by_pair_counting(spark, sf_dir, outputs):
+def test_roc_auc_by_pair_counting(spark, data_dir, outputs):
     rows = []
     for (run, split), g in outputs[(outputs.k == 1)].groupby(["run_id", "split"]):
         kept = g[g.label.notna() & ~g.nan]
@@ -79,10 +86,10 @@ def test_roc_auc_by_pair_counting(spark, sf_dir, outputs):
             auc = None
         rows.append((run, split, len(pos), len(neg), auc))
     want = pd.DataFrame(rows, columns=["run_id", "split", "n_pos", "n_neg", "auc"])
-    assert_same_rows(P.binary_roc_auc(spark, sf_dir).toPandas(), want, ["run_id", "split"], rel=1e-9)
+    assert_same_rows(P.binary_roc_auc(spark, data_dir).toPandas(), want, ["run_id", "split"], rel=1e-9)
 
 
-def test_calibration_bins(spark, sf_dir, outputs):
+def test_calibration_bins(spark, data_dir, outputs):
     rows = []
     for (run, split), g in outputs[outputs.k == 1].groupby(["run_id", "split"]):
         kept = g[g.label.notna() & ~g.nan]
@@ -92,11 +99,11 @@ def test_calibration_bins(spark, sf_dir, outputs):
             m = b == k
             rows.append((run, split, k, int(m.sum()), float(p[m].mean()), float((kept.label.to_numpy()[m] == 1).mean())))
     want = pd.DataFrame(rows, columns=["run_id", "split", "bin", "n", "mean_probability", "positive_rate"])
-    assert_same_rows(P.binary_calibration_bins(spark, sf_dir).toPandas(), want, ["run_id", "split", "bin"], rel=1e-9)
+    assert_same_rows(P.binary_calibration_bins(spark, data_dir).toPandas(), want, ["run_id", "split", "bin"], rel=1e-9)
 
 
-def test_decode_scores(spark, sf_dir, outputs):
-    got = P.decode_scores(spark, sf_dir).toPandas().set_index(["run_id", "sample_key"])
+def test_decode_scores(spark, data_dir, outputs):
+    got = P.decode_scores(spark, data_dir).toPandas().set_index(["run_id", "sample_key"])
     assert len(got) == len(outputs)
     for r in outputs.sample(400, random_state=1).itertuples():
         g = got.loc[(r.run_id, r.sample_key)]
