@@ -119,3 +119,26 @@ def test_decode_scores(spark, data_dir, outputs):
             p = e / e.sum()
             assert np.allclose(g.probabilities, p, atol=1e-12)
             assert g.predicted == int(np.argmax(r.z)) and g.confidence == pytest.approx(p.max(), abs=1e-12)
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    (P.train_log_upsert, P.TRAIN_LOG_UPSERT_SQL, ["run_id", "epoch", "step", "split", "metric"]),
+    (P.learning_curves_by_epoch, P.LEARNING_CURVES_SQL, ["run_id", "epoch"]),
+    (P.multiclass_per_class_metrics, P.PER_CLASS_METRICS_SQL, ["run_id", "split", "class_index"]),
+], ids=["train_log_upsert", "learning_curves_by_epoch", "multiclass_per_class_metrics"])
+def test_matches_reference_sql(spark, sf_dir, duck, job, sql, key):
+    expected = duck.execute(sql).fetchdf()
+    assert len(expected) > 0
+    assert_same_rows(job(spark, sf_dir).toPandas(), expected, key)
+
+
+def test_upsert_in_any_batches_or_twice(spark, sf_dir, duck):
+    from feedwright.operators import training_log as T
+
+    log = P.train_log(spark, sf_dir)
+    once = T.resolved_view(T.merge_resolved(T.upsert_rows(log))).toPandas()
+    parts = log.randomSplit([0.3, 0.3, 0.4], seed=5)
+    state = T.merge_resolved(T.upsert_rows(parts[2]))
+    for part in [parts[0], parts[1], parts[0]]:
+        state = T.merge_resolved(state.unionByName(T.upsert_rows(part)))
+    assert_same_rows(T.resolved_view(state).toPandas(), once, ["run_id", "epoch", "step", "split", "metric"])
