@@ -112,3 +112,32 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(staging, "feedwright"), "zip", os.path.dirname(package_dir), "feedwright")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(flag, "true")
+
+
+# Runtime settings the jobs are designed around; applied only where the session leaves them unset.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+}
+
+
+def apply_scale_defaults(spark: SparkSession) -> dict[str, str]:
+    """Set the adaptive-execution and file-split settings the jobs assume, keeping any value already set.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join
+    partitions and broadcasts join sides only after measuring them; image
+    batches of 2,048 rows keep Arrow transfers well under executor memory.
+    Returns the settings that were applied.
+    """
+    applied = {}
+    for key, value in SCALE_DEFAULTS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
