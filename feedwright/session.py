@@ -136,8 +136,9 @@ def apply_scale_defaults(spark: SparkSession) -> dict[str, str]:
     Returns the settings that were applied.
     """
     applied = {}
+    explicit = spark._jsparkSession.sessionState().conf()
     for key, value in SCALE_DEFAULTS.items():
-        if spark.conf.get(key, None) in (None, ""):
+        if not explicit.contains(key) and not spark.sparkContext.getConf().contains(key):
             spark.conf.set(key, value)
             applied[key] = value
     return applied
