@@ -125,7 +125,8 @@ def test_decode_scores(spark, data_dir, outputs):
     (P.train_log_upsert, P.TRAIN_LOG_UPSERT_SQL, ["run_id", "epoch", "step", "split", "metric"]),
     (P.learning_curves_by_epoch, P.LEARNING_CURVES_SQL, ["run_id", "epoch"]),
     (P.multiclass_per_class_metrics, P.PER_CLASS_METRICS_SQL, ["run_id", "split", "class_index"]),
-], ids=["train_log_upsert", "learning_curves_by_epoch", "multiclass_per_class_metrics"])
+    (P.run_summary, P.RUN_SUMMARY_SQL, ["run_id"]),
+], ids=["train_log_upsert", "learning_curves_by_epoch", "multiclass_per_class_metrics", "run_summary"])
 def test_matches_reference_sql(spark, sf_dir, duck, job, sql, key):
     expected = duck.execute(sql).fetchdf()
     assert len(expected) > 0
