@@ -363,3 +363,97 @@ SELECT token, CAST(r + 3 AS INTEGER) AS id, count FROM ranked WHERE r <= 20000
 UNION ALL
 SELECT * FROM (VALUES ('[PAD]', 0, NULL), ('[UNK]', 1, NULL), ('[CLS]', 2, NULL), ('[SEP]', 3, NULL)) AS s(token, id, count)
 """
+
+_NAMES = """
+names AS (SELECT DISTINCT ON (filepath) filepath, content, string_split(filepath, '/')[-1] AS name,
+                 string_split(filepath, '/')[-2] AS cls, string_split(filepath, '/')[-3] AS st
+          FROM review_files)"""
+
+_WORDS = "regexp_extract_all(replace(lower(value), '<br />', ' '), '[\\p{L}\\p{N}'']+')"
+
+PARSE_SAMPLE_PATHS_SQL = f"""
+WITH {_NAMES}
+SELECT filepath, split_part(name, '.', 1) AS filename,
+       CASE WHEN contains(name, '.') THEN split_part(name, '.', 2) END AS extension,
+       split_part(split_part(name, '.', 1), '_', 1) AS sample_id,
+       CASE WHEN contains(split_part(name, '.', 1), '_') THEN split_part(split_part(name, '.', 1), '_', 2) END AS sample_label
+FROM names
+"""
+
+SELECT_EXAMPLES_SQL = f"""
+WITH {_REVIEWS}
+SELECT filepath, value AS text, label,
+       CASE WHEN regexp_full_match(sample_label, '[0-9]+') THEN TRY_CAST(sample_label AS INTEGER) END AS rating
+FROM reviews WHERE set = 'train'
+"""
+
+READ_REVIEW_LINES_SQL = f"""
+WITH {_NAMES},
+readable AS (SELECT filepath, content FROM names WHERE content IS NOT NULL AND content <> ''
+             AND NOT (starts_with(name, '.') OR starts_with(name, '_'))),
+parts AS (SELECT filepath, string_split_regex(regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n') AS lines
+          FROM readable)
+SELECT filepath, CAST(i AS INTEGER) AS line_no, lines[i] AS value FROM parts, range(1, len(lines) + 1) AS r(i)
+"""
+
+READ_REVIEW_WHOLE_SQL = f"""
+WITH {_NAMES},
+readable AS (SELECT filepath, content FROM names WHERE content IS NOT NULL
+             AND NOT (starts_with(name, '.') OR starts_with(name, '_')))
+SELECT filepath, regexp_replace(regexp_replace(content, '\\r\\n|\\r', chr(10), 'g'), '\\n$', '') AS value,
+       CAST(CASE WHEN content = '' THEN 0
+                 ELSE len(string_split_regex(regexp_replace(content, '(\\r\\n|\\r|\\n)$', ''), '\\r\\n|\\r|\\n')) END
+            AS INTEGER) AS n_lines,
+       CAST(octet_length(encode(content)) AS BIGINT) AS size_bytes
+FROM readable
+"""
+
+SPLIT_LEAKAGE_SQL = f"""
+WITH {_REVIEWS},
+texts AS (SELECT regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS text, set, filepath FROM reviews)
+SELECT text, count(DISTINCT filepath) FILTER (WHERE set = 'train') AS n_train,
+       count(DISTINCT filepath) FILTER (WHERE set = 'test') AS n_test
+FROM texts GROUP BY text HAVING n_train > 0 AND n_test > 0
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+WITH {_REVIEWS},
+texts AS (SELECT regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS text, label, filepath FROM reviews)
+SELECT text, count(DISTINCT filepath) FILTER (WHERE label = 0) AS n_neg,
+       count(DISTINCT filepath) FILTER (WHERE label = 1) AS n_pos
+FROM texts GROUP BY text HAVING n_neg > 0 AND n_pos > 0
+"""
+
+READ_TEXT_FOLDER_SQL = f"""
+WITH {_NAMES},
+files AS (SELECT * FROM names WHERE st IN ('train', 'test') AND ends_with(lower(name), '.txt') AND content IS NOT NULL),
+classes AS (SELECT st, cls, row_number() OVER (PARTITION BY st ORDER BY cls) - 1 AS label
+            FROM (SELECT DISTINCT st, cls FROM files))
+SELECT st AS set, filepath, content AS text, cls AS class_name, CAST(label AS INTEGER) AS label
+FROM files JOIN classes USING (st, cls)
+"""
+
+VOCABULARY_COVERAGE_SQL = f"""
+WITH {_REVIEWS},
+vocab AS (SELECT token FROM ({WORD_VOCABULARY_SQL}) WHERE id >= 4),
+words AS (SELECT set, {_WORDS} AS words FROM reviews),
+texts AS (SELECT set, count(*) FILTER (WHERE len(words) > 126) AS n_texts_truncated FROM words GROUP BY set),
+occ AS (SELECT set, unnest(words) AS token FROM words),
+counted AS (SELECT o.set, count(*) AS n_words, count(v.token) AS n_known FROM occ o LEFT JOIN vocab v USING (token) GROUP BY o.set)
+SELECT t.set, coalesce(n_words, 0) AS n_words, coalesce(n_known, 0) AS n_known,
+       n_known / nullif(n_words, 0) AS coverage, n_texts_truncated
+FROM texts t LEFT JOIN counted USING (set)
+"""
+
+ENCODE_TEXT_IDS_SQL = f"""
+WITH {_REVIEWS},
+vocab AS (SELECT token, id FROM ({WORD_VOCABULARY_SQL}) WHERE id >= 4),
+words AS (SELECT filepath, {_WORDS}[1:126] AS words FROM reviews WHERE set = 'test'),
+each_word AS (SELECT filepath, i, words[i] AS token FROM words, range(1, len(words) + 1) AS r(i)),
+ids AS (SELECT filepath, list(coalesce(v.id, 1) ORDER BY i) AS ids FROM each_word LEFT JOIN vocab v USING (token) GROUP BY filepath),
+seq AS (SELECT w.filepath, [2] || coalesce(ids.ids, []) || [3] AS s FROM words w LEFT JOIN ids USING (filepath))
+SELECT filepath, s || list_transform(range(128 - len(s)), lambda x: 0) AS input_ids,
+       list_transform(range(len(s)), lambda x: 1) || list_transform(range(128 - len(s)), lambda x: 0) AS input_mask,
+       list_transform(range(128), lambda x: 0) AS type_ids
+FROM seq
+"""

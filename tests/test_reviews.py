@@ -15,6 +15,13 @@ CASES = [
     (P.review_quarantine, P.REVIEW_QUARANTINE_SQL, ["filepath"]),
     (P.review_length_stats, P.REVIEW_LENGTH_STATS_SQL, ["set", "label"]),
     (P.build_word_vocabulary, P.WORD_VOCABULARY_SQL, ["id"]),
+    (P.parse_sample_paths, P.PARSE_SAMPLE_PATHS_SQL, ["filepath"]),
+    (P.select_examples, P.SELECT_EXAMPLES_SQL, ["filepath"]),
+    (P.read_review_lines, P.READ_REVIEW_LINES_SQL, ["filepath", "line_no"]),
+    (P.read_review_whole, P.READ_REVIEW_WHOLE_SQL, ["filepath"]),
+    (P.read_text_folder, P.READ_TEXT_FOLDER_SQL, ["filepath"]),
+    (P.vocabulary_coverage, P.VOCABULARY_COVERAGE_SQL, ["set"]),
+    (P.encode_text_ids, P.ENCODE_TEXT_IDS_SQL, ["filepath"]),
 ]
 
 
@@ -63,3 +70,28 @@ def test_split_sizes_deal_batches(spark, sf_dir):
         b = math.ceil(n / 32)
         assert sorted(g.n_batches) == sorted([len(range(s, b, 2)) for s in range(2)])
         assert (g.n_rows_padded == g.n_batches * 32).all()
+
+
+def test_leakage_and_conflicts_on_made_up_files(spark):
+    """Made-up review files: the same text in train and test, and under both classes, with edge white space."""
+    from datetime import datetime
+
+    from feedwright.operators import reviews as RO
+
+    root = "file:/mnt/corpora/reviews"
+    t = datetime(2024, 5, 1)
+    rows = [
+        (f"{root}/train/pos/1_8.txt", "  great film\n", 12, t),
+        (f"{root}/test/pos/1_9.txt", "great film", 10, t),
+        (f"{root}/test/neg/2_1.txt", "great film\r\n", 12, t),
+        (f"{root}/train/neg/3_2.txt", "Great film", 10, t),
+        (f"{root}/train/neg/3_2.txt", "Great film", 10, t),
+        (f"{root}/train/pos/4_7.txt", "", 0, t),
+        (f"{root}/test/neg/5_3.txt", "", 0, t),
+    ]
+    files = spark.createDataFrame(rows, "filepath string, content string, size_bytes long, modified timestamp")
+    table = RO.review_table(files)
+    leak = {r.text: (r.n_train, r.n_test) for r in RO.split_leakage(table).collect()}
+    assert leak == {"great film": (1, 2), "": (1, 1)}
+    conflicts = {r.text: (r.n_neg, r.n_pos) for r in RO.label_conflicts(table).collect()}
+    assert conflicts == {"great film": (1, 2), "": (1, 1)}
