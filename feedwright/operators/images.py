@@ -309,3 +309,22 @@ def random_resized_crops(images: DataFrame, seed: int, n_epochs: int, size: int
 
 def normalized(df: DataFrame, mean: np.ndarray, std: np.ndarray, size: int) -> Column:
     return tensor_udf(mean, std)(F.col("pixels"), F.lit(size), F.lit(size), F.lit(3))
+
+
+ARROW_BATCH_BUDGET = 64 * 1024 * 1024
+
+
+def limit_arrow_batch(spark, bytes_per_row: int, budget: int = ARROW_BATCH_BUDGET) -> int:
+    """Lower the Arrow batch row limit so one batch of rows this wide stays within ``budget`` bytes.
+
+    A pandas UDF's output batch has as many rows as its input batch, so a
+    224 x 224 float tensor per row (about 600 KB) would make the default batch
+    several gigabytes.  The limit is only ever lowered.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    wanted = max(16, budget // max(1, bytes_per_row))
+    if wanted < current:
+        spark.conf.set(key, str(wanted))
+        return wanted
+    return current

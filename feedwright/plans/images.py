@@ -69,6 +69,7 @@ def image_to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_images(spark: SparkSession, data_dir: str, size: int = 224) -> DataFrame:
+    I.limit_arrow_batch(spark, size * size * 3 + 80 * 80 * 4)
     return I.resized_folder(I.valid_folder(records(spark, data_dir), "val"), size)
 
 
@@ -89,6 +90,7 @@ def random_flip_images(spark: SparkSession, data_dir: str, seed: int = AUGMENT_S
 
 def random_resized_crop(spark: SparkSession, data_dir: str, seed: int = AUGMENT_SEED, epochs: int = 1) -> DataFrame:
     images = I.valid_folder(records(spark, data_dir), "train")
+    I.limit_arrow_batch(spark, 224 * 224 * 3 + 80 * 80 * 4)
     out = I.random_resized_crops(images, seed, epochs)
     return out.select("epoch", "image_id", "top", "left", "box_h", "box_w", "pixels")
 
@@ -110,6 +112,7 @@ def _shuffled_feed(df: DataFrame, seed: int, name: str, workers: int) -> DataFra
 
 
 def small_image_train_feed(spark: SparkSession, data_dir: str, seed: int = AUGMENT_SEED, epochs: int = 1) -> DataFrame:
+    I.limit_arrow_batch(spark, 3072 * 4)
     out = I.augmented_small(small_train(spark, data_dir), seed, epochs, crop=True, flip=True)
     feed = out.select("epoch", "image_id", "label", "off_y", "off_x", "flipped",
                       I.normalized(out, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
@@ -119,6 +122,7 @@ def small_image_train_feed(spark: SparkSession, data_dir: str, seed: int = AUGME
 
 def folder_image_eval_feed(spark: SparkSession, data_dir: str, size: int = 224) -> DataFrame:
     images = I.with_folder_labels(I.valid_folder(records(spark, data_dir), "val"))
+    I.limit_arrow_batch(spark, size * size * 3 * 4)
     resized = images.select("image_id", "label", I.resize_udf(size, size)(*[F.col(c) for c in I.PIXEL_COLS]).alias("pixels"))
     return resized.select("image_id", "label", F.array(*[F.lit(v) for v in (3, size, size)]).alias("shape"),
                           I.normalized(resized, PX.FOLDER_MEAN, PX.FOLDER_STD, size).alias("values"))
@@ -127,6 +131,7 @@ def folder_image_eval_feed(spark: SparkSession, data_dir: str, size: int = 224)
 def folder_image_train_feed(spark: SparkSession, data_dir: str, seed: int = AUGMENT_SEED, epochs: int = 1,
                             size: int = 224) -> DataFrame:
     images = I.with_folder_labels(I.valid_folder(records(spark, data_dir), "train"))
+    I.limit_arrow_batch(spark, size * size * 3 * 4)
     out = I.random_resized_crops(images, seed, epochs, size, flip=True)
     return out.select("epoch", "image_id", "label", "top", "left", "box_h", "box_w", "flipped",
                       I.normalized(out, PX.FOLDER_MEAN, PX.FOLDER_STD, size).alias("values"))
