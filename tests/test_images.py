@@ -160,3 +160,55 @@ def test_folder_labels_on_odd_rows(spark):
     assert {k: (v.split, v.label) for k, v in got.items()} == {1: ("train", 1), 2: ("train", 0), 3: ("train", 2), 5: ("val", 0)}
     assert bytes(got[1].pixels) == bytes([10] * 12) and bytes(got[2].pixels) == bytes([1, 2, 3] * 4)
     assert {r.image_id: r.reason for r in I.quarantine(df).collect()} == {4: "truncated"}
+
+
+def test_small_train_feed_follows_own_draws(spark, sf_dir):
+    rows = P.small_image_train_feed(spark, sf_dir, seed=9, epochs=2).collect()
+    source = {r["image_id"]: r for r in _images(spark, sf_dir, (F.col("dataset") == "tiny10") & (F.col("split") == "train") & I.usable())}
+    assert len(rows) == 2 * len(source)
+    for r in rows:
+        img = PX.padded_crop(PX.as_image(source[r.image_id]["pixels"], 32, 32, 3), 4, r.off_y, r.off_x, 32)
+        img = PX.mirror(img) if r.flipped else img
+        want = PX.channel_major(img, PX.SMALL_MEAN, PX.SMALL_STD)
+        assert np.allclose(r.values, want, rtol=1e-6, atol=1e-6)
+
+
+def test_folder_eval_feed_values(spark, sf_dir):
+    rows = P.folder_image_eval_feed(spark, sf_dir).collect()
+    source = {r["image_id"]: r for r in _images(spark, sf_dir, (F.col("dataset") == "folder10") & (F.col("split") == "val") & I.usable())}
+    names = sorted({r["class_name"] for r in source.values()}, key=lambda s: s.encode("utf-8"))
+    assert {r.image_id for r in rows} == set(source)
+    tol = 1 / (255 * PX.FOLDER_STD) + 1e-6
+    for r in rows:
+        src = source[r.image_id]
+        assert r.label == names.index(src["class_name"]) and list(r.shape) == [3, 224, 224]
+        img = PX.resize(PX.to_rgb(PX.as_image(src["pixels"], src["height"], src["width"], src["channels"])), 224, 224)
+        want = PX.channel_major(img, PX.FOLDER_MEAN, PX.FOLDER_STD).reshape(3, -1)
+        got = np.asarray(r.values).reshape(3, -1)
+        assert np.all(np.abs(got - want) <= tol[:, None])
+
+
+def naive_resize_axis(values, m):
+    """Triangle-filter resize of one list of numbers, written out pixel by pixel."""
+    n = len(values)
+    scale = n / m
+    support = max(scale, 1.0)
+    out = []
+    for i in range(m):
+        centre = (i + 0.5) * scale - 0.5
+        weights = [max(0.0, 1 - abs((j - centre) / support)) for j in range(n)]
+        total = sum(weights)
+        out.append(sum(w * v for w, v in zip(weights, values)) / total)
+    return out
+
+
+def test_resize_matches_pixel_by_pixel_statement():
+    rng = np.random.default_rng(3)
+    img = rng.integers(0, 256, size=(9, 13, 3), dtype=np.uint8)
+    for out_h, out_w in [(4, 5), (20, 31), (9, 3)]:
+        got = PX.resize(img, out_h, out_w).astype(int)
+        for c in range(3):
+            rows = [naive_resize_axis(list(img[y, :, c].astype(float)), out_w) for y in range(9)]
+            cols = [naive_resize_axis([rows[y][x] for y in range(9)], out_h) for x in range(out_w)]
+            want = np.array([[round(cols[x][y]) for x in range(out_w)] for y in range(out_h)])
+            assert np.abs(got[:, :, c] - np.clip(want, 0, 255)).max() <= 1
