@@ -134,7 +134,8 @@ def stream_train_log_curves(spark: SparkSession, data_dir: str, root: str, max_f
 # Review ingestion ------------------------------------------------------------------
 
 
-def stream_review_ingest(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+def stream_review_ingest(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Append newly arrived review files to the review table, each filepath once.
 
     The table is partitioned by the batch that added the rows; a batch keeps
@@ -153,7 +154,8 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, root: str, max_file
         rows.write.mode("overwrite").parquet(f"{table}/{part}")
         R.unreadable_labelled_files(batch).write.mode("overwrite").parquet(f"{quarantine}/{part}")
 
-    run_available(stream_table(spark, data_dir, "review_files", max_files), f"{root}/checkpoint", handle)
+    stream = source if source is not None else stream_table(spark, data_dir, "review_files", max_files)
+    run_available(stream, f"{root}/checkpoint", handle)
     return spark.read.parquet(table).drop("batch_id")
 
 
