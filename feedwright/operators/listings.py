@@ -151,7 +151,7 @@ def current_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def sync_plan(listing: DataFrame, state: DataFrame) -> DataFrame:
+def sync_plan(listing: DataFrame, state: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Files to copy per (source_root, dest_root): new without state, changed when
     the saved modification time (whole ms) or size differ, or the saved time is null.
 
@@ -160,7 +160,7 @@ def sync_plan(listing: DataFrame, state: DataFrame) -> DataFrame:
     by the full path triple, so a hot bucket spreads over all tasks.
     """
     files = current_files(listing)
-    dests = state.select("source_root", "dest_root").distinct()
+    dests = pairs if pairs is not None else state.select("source_root", "dest_root").distinct()
     targets = files.join(dests, "source_root")
     saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"),
                          F.lit(True).alias("_has_state"))
@@ -170,31 +170,30 @@ def sync_plan(listing: DataFrame, state: DataFrame) -> DataFrame:
     return joined.select(*STATE_KEY, "size", "mtime_ms", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def sync_backlog(listing: DataFrame, state: DataFrame) -> DataFrame:
-    """Files and bytes to copy per (source_root, dest_root), and orphaned state paths."""
-    plan = sync_plan(listing, state).groupBy("source_root", "dest_root").agg(
-        F.count(F.when(F.col("reason") == "new", 1)).alias("n_new"),
-        F.count(F.when(F.col("reason") == "changed", 1)).alias("n_changed"),
-        F.sum("size").cast("long").alias("bytes_to_copy"),
-    )
-    files = current_files(listing).select("source_root", "rel_path")
-    orphans = (
-        state.select(*STATE_KEY)
-        .join(files, ["source_root", "rel_path"], "left_anti")
-        .groupBy("source_root", "dest_root")
-        .agg(F.count(F.lit(1)).alias("n_orphaned"))
-    )
-    pairs = state.select("source_root", "dest_root").distinct()
-    return (
-        pairs.join(plan, ["source_root", "dest_root"], "left")
-        .join(orphans, ["source_root", "dest_root"], "left")
-        .select(
-            "source_root", "dest_root",
-            F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"),
-            F.coalesce("n_changed", F.lit(0)).cast("long").alias("n_changed"),
-            F.coalesce("bytes_to_copy", F.lit(0)).cast("long").alias("bytes_to_copy"),
-            F.coalesce("n_orphaned", F.lit(0)).cast("long").alias("n_orphaned"),
-        )
+def sync_backlog(listing: DataFrame, state: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Files and bytes to copy per (source_root, dest_root), and orphaned state paths.
+
+    One full outer join of the current files (paired with their destinations)
+    and the state, keyed by the path triple, classifies every path at once:
+    a file without state is new, a file whose state differs is changed, state
+    without a file is orphaned.  ``pairs`` (source_root, dest_root) may come
+    from a cheap scan of the raw copy state instead of the compacted one.
+    """
+    files = current_files(listing)
+    pairs = pairs if pairs is not None else state.select("source_root", "dest_root").distinct()
+    targets = files.join(pairs, "source_root").select(*STATE_KEY, "size", "mtime_ms", F.lit(True).alias("_file"))
+    saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"),
+                         F.lit(True).alias("_state"))
+    both = targets.join(saved, STATE_KEY, "full_outer")
+    is_file, has_state = F.col("_file").isNotNull(), F.col("_state").isNotNull()
+    same = F.coalesce((F.col("_saved_ms") == F.col("mtime_ms")) & (F.col("_saved_size") == F.col("size")), F.lit(False))
+    new = is_file & ~has_state
+    changed = is_file & has_state & ~same
+    return both.groupBy("source_root", "dest_root").agg(
+        F.count(F.when(new, 1)).alias("n_new"),
+        F.count(F.when(changed, 1)).alias("n_changed"),
+        F.coalesce(F.sum(F.when(new | changed, F.col("size"))), F.lit(0)).cast("long").alias("bytes_to_copy"),
+        F.count(F.when(has_state & ~is_file, 1)).alias("n_orphaned"),
     )
 
 
@@ -380,10 +379,10 @@ def prunable_markers(listing: DataFrame) -> DataFrame:
     )
 
 
-def resume_status(listing: DataFrame, state: DataFrame) -> DataFrame:
+def resume_status(listing: DataFrame, state: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per (source_root, dest_root) with state: current files, those up to date, and those left to copy."""
     files = current_files(listing)
-    pairs = state.select("source_root", "dest_root").distinct()
+    pairs = pairs if pairs is not None else state.select("source_root", "dest_root").distinct()
     targets = files.join(pairs, "source_root")
     saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"))
     joined = targets.join(saved, STATE_KEY, "left")

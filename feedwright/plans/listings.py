@@ -63,11 +63,16 @@ def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_dataset_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.sync_plan(listing(spark, data_dir), current_state(spark, data_dir))
+    return L.sync_plan(listing(spark, data_dir), current_state(spark, data_dir), state_pairs(spark, data_dir))
+
+
+def state_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(source_root, dest_root) pairs holding state, from two columns of the raw copy state."""
+    return checkpoint(spark, data_dir).select("source_root", "dest_root").distinct()
 
 
 def sync_backlog_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.sync_backlog(listing(spark, data_dir), current_state(spark, data_dir))
+    return L.sync_backlog(listing(spark, data_dir), current_state(spark, data_dir), state_pairs(spark, data_dir))
 
 
 def approx_size_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
