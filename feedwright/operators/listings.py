@@ -61,37 +61,40 @@ def storage_summary(listing: DataFrame) -> DataFrame:
 def changes(listing: DataFrame) -> DataFrame:
     """Objects added, removed or changed between consecutive listings of each bucket.
 
-    The (bucket, listed_at) table pairs each listing with the one before it;
-    rows of the earlier listing are relabelled with the later time so both
-    sides meet in one full outer join keyed by (bucket, later time, name).
+    Every row is emitted twice: as the new side at its own listing time and
+    as the old side at the bucket's next listing time (from the small table of
+    listing times).  One aggregation keyed by (bucket, later time, name) then
+    pairs both sides and absorbs repeated rows, so the whole comparison costs a
+    single shuffle with map-side combining.
     """
-    times = listing_times(listing)
-    prev = times.withColumn(
-        "prev_at", F.lag("listed_at").over(Window.partitionBy("bucket_name").orderBy("listed_at"))
-    ).where(F.col("prev_at").isNotNull())
-    rows = distinct_rows(listing).select(*LISTING_KEY, "last_modified", "size", "etag")
-    later = rows.join(prev.select("bucket_name", "listed_at"), ["bucket_name", "listed_at"], "left_semi")
-    earlier = rows.withColumnRenamed("listed_at", "prev_at").join(prev, ["bucket_name", "prev_at"], "inner")
-    old = earlier.select(
-        "bucket_name", "listed_at", "object_name",
-        F.col("last_modified").alias("old_modified"), F.col("size").alias("old_size"), F.col("etag").alias("old_etag"),
-        F.lit(True).alias("_old"),
+    order = Window.partitionBy("bucket_name").orderBy("listed_at")
+    times = listing_times(listing).select(
+        "bucket_name", "listed_at",
+        F.lag("listed_at").over(order).alias("_prev"), F.lead("listed_at").over(order).alias("_next"),
     )
-    new = later.withColumn("_new", F.lit(True))
-    both = new.join(old, LISTING_KEY, "full_outer")
+    values = F.struct("last_modified", "size", "etag")
+    tagged = listing.select("bucket_name", "listed_at", "object_name", values.alias("_v")).join(
+        times, ["bucket_name", "listed_at"])
+    as_new = tagged.where(F.col("_prev").isNotNull()).select(
+        "bucket_name", "listed_at", "object_name", F.col("_v").alias("_new"), F.lit(None).cast(tagged.schema["_v"].dataType).alias("_old"))
+    as_old = tagged.where(F.col("_next").isNotNull()).select(
+        "bucket_name", F.col("_next").alias("listed_at"), "object_name", F.lit(None).cast(tagged.schema["_v"].dataType).alias("_new"),
+        F.col("_v").alias("_old"))
+    both = as_new.unionByName(as_old).groupBy(*LISTING_KEY).agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
+    new, old = F.col("_new"), F.col("_old")
     change = (
-        F.when(F.col("_old").isNull(), "added")
-        .when(F.col("_new").isNull(), "removed")
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
         .when(
-            ~(F.col("last_modified").eqNullSafe(F.col("old_modified")))
-            | ~(F.col("size").eqNullSafe(F.col("old_size")))
-            | ~(F.col("etag").eqNullSafe(F.col("old_etag"))),
+            ~new["last_modified"].eqNullSafe(old["last_modified"]) | ~new["size"].eqNullSafe(old["size"])
+            | ~new["etag"].eqNullSafe(old["etag"]),
             "changed",
         )
     )
-    return both.select(*LISTING_KEY, change.alias("change"), "last_modified", "size", "etag").where(
-        F.col("change").isNotNull()
-    )
+    return both.select(
+        *LISTING_KEY, change.alias("change"), new["last_modified"].alias("last_modified"),
+        new["size"].alias("size"), new["etag"].alias("etag"),
+    ).where(F.col("change").isNotNull())
 
 
 def catalog_rows(listing: DataFrame) -> DataFrame:
