@@ -41,8 +41,7 @@ def listing_times(listing: DataFrame) -> DataFrame:
 def current_listing(listing: DataFrame) -> DataFrame:
     """Rows of each bucket's latest listing, one per object."""
     latest = listing.groupBy("bucket_name").agg(F.max("listed_at").alias("listed_at"))
-    rows = distinct_rows(listing)
-    return rows.join(latest, ["bucket_name", "listed_at"], "left_semi")
+    return distinct_rows(listing.join(latest, ["bucket_name", "listed_at"], "left_semi"))
 
 
 def storage_summary(listing: DataFrame) -> DataFrame:
