@@ -298,23 +298,35 @@ def inventory(listing: DataFrame, bucket: str, prefix: str) -> DataFrame:
     return rows.where(F.col("object_name").startswith(prefix)).select("object_name", "last_modified", "etag", "size", "content_type")
 
 
-def _fold_weight_runs(max_files: int, max_bytes: int):
+def _fold_weight_runs(max_files: int, max_bytes: int, shrink_cap: bool = True):
     """Per bucket: walk its (weight, n) histogram in weight order, placing whole runs.
 
     The first ``room`` files of a run fill the open bin; the rest start new bins
     holding ``per_bin`` files each.  This is file-by-file greedy packing, done
-    once per distinct weight instead of once per file.
+    once per distinct weight instead of once per file.  A limit of 0 or less
+    is no limit; with ``shrink_cap`` the byte limit is lowered to the bucket's
+    largest weight.
     """
+    import math
+
     import pandas as pd
 
+    unbounded = 2**62
+
     def fold(hist: pd.DataFrame) -> pd.DataFrame:
         hist = hist.sort_values("weight", kind="mergesort")
-        cap = min(max_bytes, int(hist["weight"].max()))
+        if max_bytes <= 0:
+            cap = math.inf
+        else:
+            cap = min(max_bytes, int(hist["weight"].max())) if shrink_cap else max_bytes
+        file_limit = max_files if max_files > 0 else math.inf
         current, used, count = 0, 0, 0
         first_bins, rooms, per_bins = [], [], []
         for w, n in zip(hist["weight"].tolist(), hist["n"].tolist()):
-            room = max(0, min(n, (cap - used) // w, max_files - count))
-            per_bin = max(1, min(cap // w, max_files))
+            by_bytes = (cap - used) // w if cap != math.inf else math.inf
+            room = int(max(0, min(n, by_bytes, file_limit - count)))
+            per_bin = max(1, min(cap // w if cap != math.inf else math.inf, file_limit))
+            per_bin = unbounded if per_bin == math.inf else int(per_bin)
             first_bins.append(current)
             rooms.append(room)
             per_bins.append(per_bin)
@@ -334,7 +346,7 @@ def _fold_weight_runs(max_files: int, max_bytes: int):
 
 
 def pack_bins(files: DataFrame, max_files: int = MAX_FILES_PER_BIN, max_bytes: int = MAX_BYTES_PER_BIN,
-              block: int = BLOCK_BYTES) -> DataFrame:
+              block: int = BLOCK_BYTES, shrink_cap: bool = True) -> DataFrame:
     """Assign files (bucket_name, rel_path, size) to copy bins, lightest first.
 
     weight = (size div block + 1) * block; a bin holds at most ``max_files``
@@ -351,7 +363,7 @@ def pack_bins(files: DataFrame, max_files: int = MAX_FILES_PER_BIN, max_bytes: i
     ).toDF("bucket_name", "rel_path", "weight")
     hist = weighted.groupBy("bucket_name", "weight").agg(F.count(F.lit(1)).alias("n"))
     runs = hist.groupBy("bucket_name").applyInPandas(
-        _fold_weight_runs(max_files, max_bytes),
+        _fold_weight_runs(max_files, max_bytes, shrink_cap),
         "bucket_name string, weight long, _bin0 long, _room long, _per_bin long",
     )
     ranked = sorted_positions(weighted, ["bucket_name", "weight"], ["rel_path"], "_i")
