@@ -33,9 +33,32 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_OWNED_ROOTS: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the shared folder, unique to this call."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path under the shared folder, unique to this call.
+
+    The path is recorded as made by this session, so jobs may later remove
+    entries under it (see :func:`owned_roots`).
+    """
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _OWNED_ROOTS.add(local_form(path))
+    return path
+
+
+def local_form(path: str) -> str:
+    """A path without a 'file:' scheme, with one trailing '/', for prefix checks."""
+    for prefix in ("file://", "file:"):
+        if path.startswith(prefix):
+            path = path[len(prefix):]
+            break
+    return path.rstrip("/") + "/"
+
+
+def owned_roots() -> list[str]:
+    """Folders this session created itself; the only places its jobs delete from."""
+    return sorted(_OWNED_ROOTS)
 
 
 def _jpath(spark: SparkSession, path: str):

@@ -60,8 +60,11 @@ def write(root, rel, data=b""):
 
 
 @pytest.fixture
-def tree():
-    root = tempfile.mkdtemp(prefix="golden-tree-")
+def tree(spark):
+    from feedwright.session import scratch_path
+
+    root = scratch_path(spark, "golden-tree").replace("file:", "")
+    os.makedirs(root)
     write(root, "a.txt", b"x\r\ny\n")
     write(root, "zero.bin")
     write(root, "_hidden", b"h")
