@@ -121,8 +121,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for pandas UDFs), once per session.
 
-    The package folder is zipped into the shared folder and added with
-    ``addPyFile``, so executors on other machines import the same code.
+    The package folder is zipped on the driver; on a cluster the archive is
+    copied into the shared folder and added from there with ``addPyFile``, so
+    every executor fetches the same code from shared storage.
     """
     import os
     import shutil
@@ -133,6 +134,11 @@ def ship_package(spark: SparkSession) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="feedwright-zip-")
     archive = shutil.make_archive(os.path.join(staging, "feedwright"), "zip", os.path.dirname(package_dir), "feedwright")
+    if not spark.sparkContext.master.startswith("local"):
+        shared = f"{scratch_path(spark, 'code')}/feedwright.zip"
+        fs, target = _jpath(spark, shared)
+        fs.copyFromLocalFile(False, True, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(archive), target)
+        archive = shared
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(flag, "true")
 
