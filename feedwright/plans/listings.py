@@ -256,3 +256,20 @@ SELECT DISTINCT object_name, last_modified, etag, size, content_type
 FROM object_listing, latest
 WHERE bucket_name = '{INVENTORY_BUCKET}' AND listed_at = latest.m AND starts_with(object_name, '{INVENTORY_PREFIX}')
 """
+
+
+def sync_copy_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental sync plan packed into copy tasks: per source and destination, one row per bin.
+
+    Each (source_root, dest_root) pair is packed on its own with the copy limits
+    (500 files and 10 GiB of block-rounded weight per bin, lightest first), the
+    way the sync job hands work to its tasks; n_files, weight and bytes size
+    each task before anything is copied.
+    """
+    plan = L.sync_plan(listing(spark, data_dir), current_state(spark, data_dir), state_pairs(spark, data_dir))
+    key = F.concat_ws("\u0000", "source_root", "dest_root")
+    packed = L.pack_bins(plan.select(key.alias("bucket_name"), "rel_path", "size"))
+    placed = plan.withColumn("bucket_name", key).join(packed, ["bucket_name", "rel_path"])
+    return placed.groupBy("source_root", "dest_root", "bin").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("weight").alias("weight"), F.sum("size").alias("bytes"),
+    )

@@ -161,3 +161,18 @@ def test_tree_on_odd_rows(spark):
         "a/": (True, 0, 1), "a//": (True, 0, 2), "a//b/": (True, 0, 3), "a//b/c": (False, 5, 4),
         "Images/": (True, 0, 1), "Images/x": (False, 0, 2), "images/": (True, 0, 1), ".hidden": (False, 1, 1),
     }
+
+
+def test_sync_copy_bins_match_brute_force(spark, sf_dir):
+    bins = P.sync_copy_bins(spark, sf_dir).toPandas()
+    plan = P.sync_dataset_incremental(spark, sf_dir).toPandas()
+    assert bins.n_files.sum() == len(plan) and bins.bytes.sum() == plan["size"].sum()
+    for (src, dst), g in plan.groupby(["source_root", "dest_root"]):
+        items = [((s // 102400 + 1) * 102400, p) for p, s in zip(g.rel_path, g["size"])]
+        want = brute_force_bins(items, L.MAX_FILES_PER_BIN, L.MAX_BYTES_PER_BIN)
+        counts = {}
+        for b in want.values():
+            counts[b] = counts.get(b, 0) + 1
+        got = bins[(bins.source_root == src) & (bins.dest_root == dst)]
+        assert dict(zip(got.bin, got.n_files)) == counts
+        assert (got.n_files <= L.MAX_FILES_PER_BIN).all()
