@@ -149,6 +149,22 @@ def _trimmed_text_counts(reviews: DataFrame, by: str, values: dict) -> DataFrame
     return counted.where(cond)
 
 
+def duplicate_texts(reviews: DataFrame) -> DataFrame:
+    """Trimmed texts carried by two or more files of the same set, with how many and which labels.
+
+    Repeated examples weigh twice in training; the groups are counted by
+    (set, trimmed text) with map-side partial counts, so one very common text
+    costs no more than any other key.
+    """
+    text = T.strip_ws(F.col("value"))
+    groups = reviews.select("set", text.alias("text"), "label").groupBy("set", "text").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count(F.when(F.col("label") == 0, 1)).alias("n_neg"),
+        F.count(F.when(F.col("label") == 1, 1)).alias("n_pos"),
+    )
+    return groups.where(F.col("n_files") >= 2)
+
+
 def split_leakage(reviews: DataFrame) -> DataFrame:
     """Trimmed texts present in both the train and the test set."""
     return _trimmed_text_counts(reviews, "set", {"n_train": "train", "n_test": "test"})

@@ -102,6 +102,10 @@ def review_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.split_leakage(reviews(spark, data_dir))
 
 
+def review_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.duplicate_texts(reviews(spark, data_dir))
+
+
 def review_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.label_conflicts(reviews(spark, data_dir))
 
@@ -457,3 +461,11 @@ SELECT filepath, s || list_transform(range(128 - len(s)), lambda x: 0) AS input_
        list_transform(range(128), lambda x: 0) AS type_ids
 FROM seq
 """
+
+DUPLICATE_TEXTS_SQL = f"""
+WITH {_REVIEWS},
+texts AS (SELECT set, regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS text, label FROM reviews)
+SELECT set, text, count(*) AS n_files, count(*) FILTER (WHERE label = 0) AS n_neg,
+       count(*) FILTER (WHERE label = 1) AS n_pos
+FROM texts GROUP BY set, text HAVING count(*) >= 2
+"""

@@ -95,3 +95,5 @@ def test_leakage_and_conflicts_on_made_up_files(spark):
     assert leak == {"great film": (1, 2), "": (1, 1)}
     conflicts = {r.text: (r.n_neg, r.n_pos) for r in RO.label_conflicts(table).collect()}
     assert conflicts == {"great film": (1, 2), "": (1, 1)}
+    dups = {(r.set, r.text): (r.n_files, r.n_neg, r.n_pos) for r in RO.duplicate_texts(table).collect()}
+    assert dups == {("test", "great film"): (2, 1, 1)}
