@@ -3,7 +3,8 @@
 Each job takes ``(spark, data_dir)``; models, histories and checkpoints are
 written under the session's shared folder.  Test rows are never used for
 training or for choices; validation rows come from an exact holdout of the
-training rows.
+training rows, and only training rows with a label in range are learned from
+(every test row is scored).
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def score_reviews_with_model(spark: SparkSession, data_dir: str, model_path: str
 def train_grey_image_mlp(spark: SparkSession, data_dir: str, epochs: int = 10, iters_per_epoch: int = 20) -> DataFrame:
     """Two hidden layers of 64 units on flat grey tensors; per-epoch history; scores of every test image."""
     tensors = M.with_vector(I.grey_tensors(records(spark, data_dir)))
-    train_all = tensors.where(F.col("split") == "train")
+    train_all = tensors.where((F.col("split") == "train") & F.col("label").between(0, 9))
     held = S.holdout_exact(train_all, "image_id", SEED, 0.1, ("fit", "val"))
     model, history = M.mlp_epochs(held.where(F.col("subset") == "fit"), held.where(F.col("subset") == "val"),
                                   [784, 64, 64, 10], epochs, iters_per_epoch)
@@ -78,7 +79,7 @@ def train_image_head_data_parallel(spark: SparkSession, data_dir: str, workers:
     rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & I.usable())
     tensors = rows.select("image_id", "split", "label",
                           I.normalized(rows, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
-    train_all = tensors.where(F.col("split") == "train")
+    train_all = tensors.where((F.col("split") == "train") & F.col("label").between(0, 9))
     held = S.holdout_exact(train_all, "image_id", SEED, 0.1, ("fit", "val"))
     run = f"{scratch_path(spark, 'image-head')}/{M.run_folder_name()}"
 
