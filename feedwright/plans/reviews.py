@@ -469,3 +469,61 @@ SELECT set, text, count(*) AS n_files, count(*) FILTER (WHERE label = 0) AS n_ne
        count(*) FILTER (WHERE label = 1) AS n_pos
 FROM texts GROUP BY set, text HAVING count(*) >= 2
 """
+
+
+def _draw_sql(seed: int, salt: str, key: str) -> str:
+    """The keyed uniform draw of :func:`feedwright.functions.keys.uniform`, in SQL."""
+    return f"CAST('0x' || substr(md5('{seed}:{salt}:' || {key}), 1, 13) AS BIGINT) / 4503599627370496.0"
+
+
+RANDOM_SPLIT_SQL = f"""
+WITH {_REVIEWS}
+SELECT filepath, CASE WHEN {_draw_sql(SPLIT_SEED, 'split', 'filepath')} < 0.2 THEN 'val' ELSE 'train' END AS split
+FROM reviews WHERE set = 'train'
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {_REVIEWS},
+drawn AS (SELECT filepath, {_draw_sql(HOLDOUT_SEED, 'holdout', 'filepath')} AS u FROM reviews WHERE set = 'train'),
+ranked AS (SELECT filepath, row_number() OVER (ORDER BY u, filepath) - 1 AS pos, count(*) OVER () AS n FROM drawn)
+SELECT filepath, CASE WHEN pos < floor(n * 0.2) THEN 'validation' ELSE 'training' END AS subset FROM ranked
+"""
+
+REVIEW_SPLIT_SUMMARY_SQL = f"""
+WITH {_REVIEWS},
+drawn AS (SELECT CASE WHEN set = 'test' THEN 'test'
+                      WHEN {_draw_sql(SPLIT_SEED, 'split', 'filepath')} < 0.2 THEN 'val' ELSE 'train' END AS split,
+                 label
+          FROM reviews)
+SELECT split, count(*) AS n_rows, coalesce(sum(label), 0) AS n_pos,
+       floor(count(*) / {BATCH_PER_WORKER * WORKERS}) AS steps_per_epoch
+FROM drawn GROUP BY split
+"""
+
+_FOLDER_SUBSETS = f"""
+{_NAMES},
+files AS (SELECT filepath, st FROM names
+          WHERE st IN ('train', 'test') AND ends_with(lower(name), '.txt') AND content IS NOT NULL),
+drawn AS (SELECT filepath, {_draw_sql(HOLDOUT_SEED, 'holdout', 'filepath')} AS u FROM files WHERE st = 'train'),
+ranked AS (SELECT filepath, row_number() OVER (ORDER BY u, filepath) - 1 AS pos, count(*) OVER () AS n FROM drawn),
+subsets AS (
+  SELECT CASE WHEN pos < floor(n * 0.2) THEN 'validation' ELSE 'training' END AS subset FROM ranked
+  UNION ALL
+  SELECT 'test' FROM files WHERE st = 'test'),
+sizes AS (SELECT subset, count(*) AS n_rows FROM subsets GROUP BY subset)"""
+
+SPLIT_SIZES_SQL = f"""
+WITH {_FOLDER_SUBSETS},
+shards AS (SELECT subset, n_rows, s.shard,
+                  floor((ceil(n_rows / {FOLDER_BATCH}) - s.shard + {FOLDER_SHARDS - 1}) / {FOLDER_SHARDS}) AS n_batches
+           FROM sizes, range({FOLDER_SHARDS}) AS s(shard))
+SELECT subset, CAST(shard AS INTEGER) AS shard, n_rows, n_batches, n_batches * {FOLDER_BATCH} AS n_rows_padded FROM shards
+"""
+
+STEP_BUDGET_SQL = f"""
+WITH {_FOLDER_SUBSETS},
+steps AS (SELECT subset, n_rows, floor(n_rows / {BATCH_PER_WORKER * WORKERS}) AS steps FROM sizes)
+SELECT subset, n_rows, {BATCH_PER_WORKER * WORKERS} AS global_batch, steps AS steps_per_epoch, steps * 5 AS total_steps,
+       floor(steps * 5 / 10) AS warmup_steps, {3e-5 * WORKERS} AS learning_rate
+FROM steps
+"""

@@ -22,6 +22,11 @@ CASES = [
     (P.read_text_folder, P.READ_TEXT_FOLDER_SQL, ["filepath"]),
     (P.vocabulary_coverage, P.VOCABULARY_COVERAGE_SQL, ["set"]),
     (P.encode_text_ids, P.ENCODE_TEXT_IDS_SQL, ["filepath"]),
+    (P.random_split_train_val, P.RANDOM_SPLIT_SQL, ["filepath"]),
+    (P.holdout_split_exact, P.HOLDOUT_SPLIT_SQL, ["filepath"]),
+    (P.review_split_summary, P.REVIEW_SPLIT_SUMMARY_SQL, ["split"]),
+    (P.split_sizes, P.SPLIT_SIZES_SQL, ["subset", "shard"]),
+    (P.step_budget, P.STEP_BUDGET_SQL, ["subset"]),
 ]
 
 
