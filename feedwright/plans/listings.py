@@ -273,3 +273,25 @@ def sync_copy_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.groupBy("source_root", "dest_root", "bin").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("weight").alias("weight"), F.sum("size").alias("bytes"),
     )
+
+PACK_FILES_SQL = f"""
+WITH RECURSIVE {_CURRENT},
+files AS (
+  SELECT DISTINCT ON (bucket_name, object_name) bucket_name, object_name AS rel_path,
+         (size // 102400 + 1) * 102400 AS weight
+  FROM cur WHERE NOT ends_with(object_name, '/')),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket_name ORDER BY weight, encode(rel_path)) AS rn,
+         least(10737418240, max(weight) OVER (PARTITION BY bucket_name)) AS cap
+  FROM files),
+fold AS (
+  SELECT DISTINCT bucket_name, 0 AS rn, 0 AS bin, CAST(0 AS BIGINT) AS used, 0 AS n FROM ordered
+  UNION ALL
+  SELECT o.bucket_name, o.rn,
+         CASE WHEN f.used + o.weight > o.cap OR f.n >= 500 THEN f.bin + 1 ELSE f.bin END,
+         CASE WHEN f.used + o.weight > o.cap OR f.n >= 500 THEN o.weight ELSE f.used + o.weight END,
+         CASE WHEN f.used + o.weight > o.cap OR f.n >= 500 THEN 1 ELSE f.n + 1 END
+  FROM fold f JOIN ordered o ON o.bucket_name = f.bucket_name AND o.rn = f.rn + 1)
+SELECT o.bucket_name, o.rel_path, o.weight, CAST(f.bin AS INTEGER) AS bin
+FROM ordered o JOIN fold f USING (bucket_name, rn)
+"""

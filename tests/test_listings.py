@@ -24,6 +24,7 @@ CASES = [
     (P.listing_quality_report, P.LISTING_QUALITY_SQL, ["bucket_name"]),
     (P.list_bucket_tree, P.BUCKET_TREE_SQL, ["bucket_name", "rel_path"]),
     (P.object_inventory, P.OBJECT_INVENTORY_SQL, ["object_name"]),
+    (P.pack_files, P.PACK_FILES_SQL, ["bucket_name", "rel_path"]),
 ]
 
 
