@@ -295,3 +295,25 @@ fold AS (
 SELECT o.bucket_name, o.rel_path, o.weight, CAST(f.bin AS INTEGER) AS bin
 FROM ordered o JOIN fold f USING (bucket_name, rn)
 """
+
+SYNC_COPY_BINS_SQL = f"""
+WITH RECURSIVE {_CURRENT}, {_STATE},
+ordered AS (
+  SELECT source_root, dest_root, size, (size // 102400 + 1) * 102400 AS weight,
+         row_number() OVER (PARTITION BY source_root, dest_root
+                            ORDER BY (size // 102400 + 1) * 102400, encode(rel_path)) AS rn,
+         least(10737418240, max((size // 102400 + 1) * 102400) OVER (PARTITION BY source_root, dest_root)) AS cap
+  FROM plan),
+fold AS (
+  SELECT DISTINCT source_root, dest_root, 0 AS rn, 0 AS bin, CAST(0 AS BIGINT) AS used, 0 AS n FROM ordered
+  UNION ALL
+  SELECT o.source_root, o.dest_root, o.rn,
+         CASE WHEN f.used + o.weight > o.cap OR f.n >= 500 THEN f.bin + 1 ELSE f.bin END,
+         CASE WHEN f.used + o.weight > o.cap OR f.n >= 500 THEN o.weight ELSE f.used + o.weight END,
+         CASE WHEN f.used + o.weight > o.cap OR f.n >= 500 THEN 1 ELSE f.n + 1 END
+  FROM fold f JOIN ordered o ON o.source_root = f.source_root AND o.dest_root = f.dest_root AND o.rn = f.rn + 1)
+SELECT source_root, dest_root, CAST(f.bin AS INTEGER) AS bin, count(*) AS n_files, sum(o.weight) AS weight,
+       sum(o.size) AS bytes
+FROM ordered o JOIN fold f USING (source_root, dest_root, rn)
+GROUP BY source_root, dest_root, f.bin
+"""

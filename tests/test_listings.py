@@ -25,6 +25,7 @@ CASES = [
     (P.list_bucket_tree, P.BUCKET_TREE_SQL, ["bucket_name", "rel_path"]),
     (P.object_inventory, P.OBJECT_INVENTORY_SQL, ["object_name"]),
     (P.pack_files, P.PACK_FILES_SQL, ["bucket_name", "rel_path"]),
+    (P.sync_copy_bins, P.SYNC_COPY_BINS_SQL, ["source_root", "dest_root", "bin"]),
 ]
 
 
