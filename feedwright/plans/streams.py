@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.plans.evaluation import EVALUATE_BINARY_SQL, EVALUATE_MULTICLASS_SQL, LEARNING_CURVES_SQL
 from feedwright.session import scratch_path
 from feedwright.streaming import incremental as I
 
@@ -37,3 +38,13 @@ SELECT bucket_name, object_name, last_modified, size, etag, min(listed_at) AS fi
 FROM object_listing WHERE NOT ends_with(object_name, '/')
 GROUP BY bucket_name, object_name, last_modified, size, etag
 """
+
+# Once the whole table has arrived, the curves stream holds the batch learning curves.
+STREAM_CURVES_SQL = LEARNING_CURVES_SQL
+
+# Once the whole table has arrived, the metrics stream holds the batch evaluation of both run kinds.
+STREAM_EVAL_METRICS_SQL = f"""
+SELECT run_id, split, n, n_excluded, loss, accuracy FROM ({EVALUATE_BINARY_SQL})
+UNION ALL
+SELECT run_id, split, n, n_excluded, nll AS loss, accuracy FROM ({EVALUATE_MULTICLASS_SQL})
+"""

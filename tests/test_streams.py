@@ -49,3 +49,34 @@ def test_stream_queue_has_each_version_once(spark, sf_dir, duck):
     requests = spark.read.parquet(f"{root}/requests/*").toPandas()
     assert len(requests) == len(expected)
     assert not requests.astype(str).duplicated(key).any()
+
+
+def run_table_in_two_stops(spark, sf_dir, name, job, n_parts=6):
+    """Feed one table to a stream as parts in stored order, with a stop halfway and repeats of earlier rows."""
+    table = pq.read_table(os.path.join(sf_dir, f"{name}.parquet"))
+    step = table.num_rows // n_parts + 1
+    parts = [table.slice(i * step, step) for i in range(n_parts)]
+    parts.append(table.slice(0, step // 2))
+    data_dir = tempfile.mkdtemp(prefix="stream-data-")
+    root = tempfile.mkdtemp(prefix="stream-root-")
+
+    def write(i):
+        suffix = "" if i == 0 else f".{i}"
+        pq.write_table(parts[i], os.path.join(data_dir, f"{name}.parquet{suffix}"))
+
+    for i in range(3):
+        write(i)
+    job(spark, data_dir, root, max_files=1)
+    for i in range(3, len(parts)):
+        write(i)
+    return job(spark, data_dir, root, max_files=1)
+
+
+def test_stream_eval_metrics_equal_batch_metrics(spark, sf_dir, duck):
+    got = run_table_in_two_stops(spark, sf_dir, "eval_outputs", I.stream_eval_metrics)
+    assert_same_rows(got.toPandas(), duck.execute(SP.STREAM_EVAL_METRICS_SQL).fetchdf(), ["run_id", "split"])
+
+
+def test_stream_curves_equal_batch_curves(spark, sf_dir, duck):
+    got = run_table_in_two_stops(spark, sf_dir, "train_log", I.stream_train_log_curves)
+    assert_same_rows(got.toPandas(), duck.execute(SP.STREAM_CURVES_SQL).fetchdf(), ["run_id", "epoch"])
