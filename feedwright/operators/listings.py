@@ -346,7 +346,7 @@ def _fold_weight_runs(max_files: int, max_bytes: int, shrink_cap: bool = True):
 
 
 def pack_bins(files: DataFrame, max_files: int = MAX_FILES_PER_BIN, max_bytes: int = MAX_BYTES_PER_BIN,
-              block: int = BLOCK_BYTES, shrink_cap: bool = True) -> DataFrame:
+              block: int = BLOCK_BYTES, shrink_cap: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Assign files (bucket_name, rel_path, size) to copy bins, lightest first.
 
     weight = (size div block + 1) * block; a bin holds at most ``max_files``
@@ -354,24 +354,26 @@ def pack_bins(files: DataFrame, max_files: int = MAX_FILES_PER_BIN, max_bytes: i
     Only the histogram of distinct weights per bucket (at most about
     sqrt(2 * total blocks) rows) goes through the sequential fold; each file's
     bin then follows from its rank within its weight run, computed by a
-    distributed sort, so no task ever holds a whole bucket.
+    distributed sort, so no task ever holds a whole bucket.  The input plan is
+    evaluated once: the histogram is counted from the ranked rows, which the
+    sort keeps in the checkpoint folder.  ``carry`` columns pass through.
     """
     from feedwright.operators.ranks import sorted_positions
 
     weighted = files.select(
-        "bucket_name", "rel_path", ((F.col("size") / block).cast("long") + 1) * F.lit(block)
-    ).toDF("bucket_name", "rel_path", "weight")
-    hist = weighted.groupBy("bucket_name", "weight").agg(F.count(F.lit(1)).alias("n"))
+        "bucket_name", "rel_path", (((F.col("size") / block).cast("long") + 1) * F.lit(block)).alias("weight"), *carry
+    )
+    ranked = sorted_positions(weighted, ["bucket_name", "weight"], ["rel_path"], "_i")
+    hist = ranked.groupBy("bucket_name", "weight").agg(F.count(F.lit(1)).alias("n"))
     runs = hist.groupBy("bucket_name").applyInPandas(
         _fold_weight_runs(max_files, max_bytes, shrink_cap),
         "bucket_name string, weight long, _bin0 long, _room long, _per_bin long",
     )
-    ranked = sorted_positions(weighted, ["bucket_name", "weight"], ["rel_path"], "_i")
     placed = ranked.join(runs, ["bucket_name", "weight"], "inner")
     bin_of = F.when(F.col("_i") < F.col("_room"), F.col("_bin0")).otherwise(
         F.col("_bin0") + 1 + F.floor((F.col("_i") - F.col("_room")) / F.col("_per_bin"))
     )
-    return placed.select("bucket_name", "rel_path", "weight", bin_of.cast("int").alias("bin"))
+    return placed.select("bucket_name", "rel_path", "weight", bin_of.cast("int").alias("bin"), *carry)
 
 
 def prunable_markers(listing: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.keys import uniform
+from feedwright.session import shared_dir
 
 ROWS_PER_BUCKET = 2_000_000
 
@@ -97,6 +98,11 @@ def group_quantile_buckets(
     bounds = df.groupBy(*group_cols).agg(
         F.array_sort(F.array_distinct(F.percentile_approx(F.col(col), probs, accuracy))).alias("_bounds")
     )
+    # A sketch's answer depends on the order rows and partial sketches meet, so
+    # two evaluations of the same plan can disagree.  Callers read the buckets
+    # more than once; the small boundary table is computed once and kept.
+    shared_dir(df.sparkSession)
+    bounds = bounds.checkpoint(eager=True)
     joined = df.join(bounds, on=group_cols, how="inner")
     return joined.withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(col))).cast("int")
@@ -139,7 +145,7 @@ def sorted_positions(df: DataFrame, group_cols: list[str], order_cols: list[str]
     index and the row's index inside its slice give a per-(group, slice)
     count table, small enough to turn into running offsets with a window,
     which is joined back.  ``order_cols`` must make the order total within a
-    group, so positions are the same on every run and after task retries.
+    group, so positions follow that order on every run and after task retries.
     """
     spark = df.sparkSession
     keys = [*group_cols, *order_cols]
@@ -147,6 +153,12 @@ def sorted_positions(df: DataFrame, group_cols: list[str], order_cols: list[str]
     tagged = ordered.withColumn("_slice", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )
+    # Range boundaries come from a sample whose rows depend on input order, so
+    # two evaluations may cut slices differently.  The sliced rows are read
+    # twice below (counts and join), so they are computed once and kept in the
+    # shared checkpoint folder.
+    shared_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     slices = tagged.groupBy(*group_cols, "_slice").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )

@@ -268,8 +268,8 @@ def sync_copy_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = L.sync_plan(listing(spark, data_dir), current_state(spark, data_dir), state_pairs(spark, data_dir))
     key = F.concat_ws("\u0000", "source_root", "dest_root")
-    packed = L.pack_bins(plan.select(key.alias("bucket_name"), "rel_path", "size"))
-    placed = plan.withColumn("bucket_name", key).join(packed, ["bucket_name", "rel_path"])
+    placed = L.pack_bins(plan.select(key.alias("bucket_name"), "rel_path", "size", "source_root", "dest_root"),
+                         carry=("size", "source_root", "dest_root"))
     return placed.groupBy("source_root", "dest_root", "bin").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("weight").alias("weight"), F.sum("size").alias("bytes"),
     )
