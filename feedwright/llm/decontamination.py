@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.filtering import accepted
 from feedwright.llm.words import ALPHANUMERIC, find_words, runs, slices
 from feedwright.session import ship_package
 
@@ -74,6 +75,17 @@ def pattern_tables(items: list[tuple[str, str]], window: int = WINDOW) -> list[P
     return list(tables.values())
 
 
+def _parts(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[list[PatternTables]]:
+    """Tables for all test items, in parts of about ``part_bytes`` of text."""
+    items = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    for i in range(parts):
+        yield pattern_tables([(r.item, r.text) for r in items.filter(part == i).toLocalIterator()], window)
+
+
 HITS = "n_words long, spans array<struct<first:long,last:long>>, items array<string>"
 
 
@@ -138,16 +150,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     searched part by part and the hits are joined by document.
     """
     ship_package(docs.sparkSession)
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // part_bytes
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
-    found = None
-    for i in range(parts):
-        own = [(r.item, r.text) for r in items.filter(part == i).toLocalIterator()]
-        hits = _search(docs, pattern_tables(own, window))
+    found, parts = None, 0
+    for tables in _parts(benchmark, window, part_bytes):
+        hits, parts = _search(docs, tables), parts + 1
         found = hits if found is None else found.unionByName(hits)
     if parts > 1:
         found = found.groupBy("doc_id").agg(
@@ -159,10 +164,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     return found.select("doc_id", "n_words", covered.alias("n_hit"), "spans", "items")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
-    leaked = benchmark_hits(docs, benchmark, window).filter("n_hit > 0").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    for tables in _parts(benchmark, window, part_bytes):
+        shared = docs.sparkSession.sparkContext.broadcast(tables)
+
+        def clean(texts: pa.Array, shared=shared) -> np.ndarray:
+            words = find_words(texts, ALPHANUMERIC)
+            good = np.ones(len(texts), dtype=bool)
+            for table in shared.value:
+                for start, _ in table.occurrences(words.hashes):
+                    row = int(np.searchsorted(words.offsets, start, "right")) - 1
+                    good[row] &= start + table.length > words.offsets[row + 1]
+            return good
+
+        docs = accepted(docs, clean)
+    return docs
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

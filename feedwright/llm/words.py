@@ -131,11 +131,12 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def slices(texts: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
-    """Cut a text column into row ranges of about ``limit`` bytes; a longer text is a range of its own."""
+def slices(texts: pa.Array, limit: int = 1 << 22, rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Cut a text column into row ranges of at most ``rows`` texts and about ``limit`` bytes; a longer text is a range of its own."""
     _, offsets = text_bytes(texts)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
+        to = int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1
+        to = min(max(at + 1, to), at + rows, len(texts))
         yield at, to
         at = to
