@@ -28,8 +28,8 @@ from feedwright.llm.training import fold_of
 from feedwright.llm.words import SPACED, find_words, mixed, slices
 from feedwright.session import scratch_path, ship_package
 
-BLOCK_BYTES = 12 << 20
-COUNTED = 2_000_000  # words of the corpus for each counting task
+BLOCK_BYTES = 6 << 20
+COUNTED = 1_000_000  # words of the corpus for each counting task
 TUNED = 8  # one block in so many serves to learn the weights
 ROUNDS = 15
 END = np.uint64(0x5BF0A8B1)  # stands for a text's end, and for the context of its first word
