@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.training import fold_of
-from feedwright.llm.words import SPACED, find_words, mixed, slices
+from feedwright.llm.words import SPACED, find_words, mixed, packed, slices, unpacked
 from feedwright.session import scratch_path, ship_package
 
 BLOCK_BYTES = 6 << 20
@@ -37,18 +37,6 @@ BUCKETS = 40
 KEY_BITS = 56
 
 
-def _packed(values: np.ndarray, width: int) -> bytes:
-    """Numbers below 256**width by bytes of equal rank, which compresses well when high bytes are mostly zero."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def _unpacked(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    out[:, :width] = planes.T
-    return out.view("<u8").ravel()
-
-
 class Block(NamedTuple):
     """The tokens of some documents end to end: numbers into ``words``, which starts with the end mark."""
 
@@ -72,7 +60,7 @@ class Block(NamedTuple):
 
 def _block(row: dict) -> Block:
     size = np.array(row["sizes"], dtype=np.int64)
-    return Block(_unpacked(row["tokens"], 4).astype(np.int64), np.repeat(np.arange(len(size)), size), np.frombuffer(row["words"], dtype=np.uint64))
+    return Block(unpacked(row["tokens"], 4).astype(np.int64), np.repeat(np.arange(len(size)), size), np.frombuffer(row["words"], dtype=np.uint64))
 
 
 def _write_blocks(docs: DataFrame, learn: Column, path: str) -> None:
@@ -100,7 +88,7 @@ def _write_blocks(docs: DataFrame, learn: Column, path: str) -> None:
                         pa.array([batch.column(0).slice(a, b - a).to_pylist()], pa.list_(batch.schema.field(0).type)),
                         pa.array([batch.column(2).slice(a, b - a).to_pylist()], pa.list_(pa.bool_())),
                         pa.array([sizes], pa.list_(pa.int64())),
-                        pa.array([_packed(rank[token], 4)]),
+                        pa.array([packed(rank[token], 4)]),
                         pa.array([words[order].tobytes()]),
                         pa.array([len(keys)]),
                     ],
@@ -128,21 +116,21 @@ def _write_totals(blocks: DataFrame, parts: int, path: str) -> None:
                         [
                             pa.array(np.full(len(cut) - 1, row["block"])), pa.array(np.full(len(cut) - 1, kind, dtype=np.int32)),
                             pa.array(part[cut[:-1]].astype(np.int64)),
-                            pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0)), 7) for a, b in zip(cut[:-1], cut[1:])]),
-                            pa.array([_packed(count[a:b], 4) for a, b in zip(cut[:-1], cut[1:])]),
+                            pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0)), 7) for a, b in zip(cut[:-1], cut[1:])]),
+                            pa.array([packed(count[a:b], 4) for a, b in zip(cut[:-1], cut[1:])]),
                         ],
                         names=["block", "kind", "part", "keys", "counts"],
                     )
 
     def answered(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(_unpacked(k, 7), dtype=np.uint64) for k in rows["keys"]]
-        counts = np.concatenate([_unpacked(c, 4) for c in rows["counts"]])
+        keys = [np.cumsum(unpacked(k, 7), dtype=np.uint64) for k in rows["keys"]]
+        counts = np.concatenate([unpacked(c, 4) for c in rows["counts"]])
         different, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, weights=counts, minlength=len(different)).astype(np.uint64)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         seen = np.zeros(len(rows), dtype=np.int64)
         seen[0] = np.count_nonzero(total)
-        totals = [_packed(t, 6) for t in np.split(total[which], ends)]
+        totals = [packed(t, 6) for t in np.split(total[which], ends)]
         return pd.DataFrame({"block": rows["block"], "kind": rows["kind"], "part": rows["part"], "totals": totals, "seen": seen})
 
     (
@@ -163,7 +151,7 @@ def _counted(row: dict) -> tuple[Block, list[tuple[np.ndarray, np.ndarray]]]:
     """A block, and for words and pairs every token's place among the different ones and their totals."""
     block = _block(row)
     totals = [
-        np.concatenate([_unpacked(t["totals"], 6) for t in row["totals"] if t["kind"] == kind]).astype(np.float64) for kind in (0, 1)
+        np.concatenate([unpacked(t["totals"], 6) for t in row["totals"] if t["kind"] == kind]).astype(np.float64) for kind in (0, 1)
     ]
     return block, [(place, total) for (_, place), total in zip(block.grams(), totals)]
 

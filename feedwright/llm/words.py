@@ -131,6 +131,19 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def packed(values: np.ndarray, width: int) -> bytes:
+    """Numbers below 256**width by bytes of equal rank, which compresses well when high bytes are mostly zero."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    out[:, :width] = planes.T
+    return out.view("<u8").ravel()
+
+
 def slices(texts: pa.Array, limit: int = 1 << 22, rows: int = 4096) -> Iterator[tuple[int, int]]:
     """Cut a text column into row ranges of at most ``rows`` texts and about ``limit`` bytes; a longer text is a range of its own."""
     _, offsets = text_bytes(texts)
