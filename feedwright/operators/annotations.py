@@ -48,8 +48,8 @@ def split_files(annotations: DataFrame, image_sets: DataFrame, year: str, image_
 
 
 def image_id(filename: Column) -> Column:
-    """The six digits after '<year>_' as an integer."""
-    return F.regexp_extract(filename, r"^[0-9]{4}_([0-9]{6})", 1).cast("long")
+    """The six digits after '<year>_' as an integer, null for other names."""
+    return F.regexp_extract(filename, r"^[0-9]{4}_([0-9]{6})", 1).try_cast("long")
 
 
 def class_label(name: Column) -> Column:

@@ -33,6 +33,19 @@ def distinct_rows(listing: DataFrame) -> DataFrame:
     return listing.dropDuplicates(LISTING_KEY)
 
 
+SPREAD = 32  # parts into which a bucket's rows are dealt when a few rows per bucket are joined to them
+
+
+def join_per_bucket(rows: DataFrame, small: DataFrame, keys: list[str], name: str, how: str = "inner") -> DataFrame:
+    """Join a table with a few rows per bucket so that one bucket's rows spread over many tasks.
+
+    Rows are dealt by a hash of their object's ``name``; the small table is repeated for each part.
+    """
+    part = F.pmod(F.xxhash64(name), F.lit(SPREAD)).cast("int")
+    repeated = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_part", part).join(repeated, [*keys, "_part"], how).drop("_part")
+
+
 def listing_times(listing: DataFrame) -> DataFrame:
     """Distinct (bucket, listed_at): a few rows per bucket, aggregated map-side."""
     return listing.select("bucket_name", "listed_at").distinct()
@@ -41,7 +54,7 @@ def listing_times(listing: DataFrame) -> DataFrame:
 def current_listing(listing: DataFrame) -> DataFrame:
     """Rows of each bucket's latest listing, one per object."""
     latest = listing.groupBy("bucket_name").agg(F.max("listed_at").alias("listed_at"))
-    return distinct_rows(listing.join(latest, ["bucket_name", "listed_at"], "left_semi"))
+    return distinct_rows(join_per_bucket(listing, latest, ["bucket_name", "listed_at"], "object_name", "left_semi"))
 
 
 def storage_summary(listing: DataFrame) -> DataFrame:
@@ -72,8 +85,8 @@ def changes(listing: DataFrame) -> DataFrame:
         F.lag("listed_at").over(order).alias("_prev"), F.lead("listed_at").over(order).alias("_next"),
     )
     values = F.struct("last_modified", "size", "etag")
-    tagged = listing.select("bucket_name", "listed_at", "object_name", values.alias("_v")).join(
-        times, ["bucket_name", "listed_at"])
+    tagged = join_per_bucket(
+        listing.select("bucket_name", "listed_at", "object_name", values.alias("_v")), times, ["bucket_name", "listed_at"], "object_name")
     as_new = tagged.where(F.col("_prev").isNotNull()).select(
         "bucket_name", "listed_at", "object_name", F.col("_v").alias("_new"), F.lit(None).cast(tagged.schema["_v"].dataType).alias("_old"))
     as_old = tagged.where(F.col("_next").isNotNull()).select(
@@ -97,9 +110,8 @@ def changes(listing: DataFrame) -> DataFrame:
 
 
 def catalog_rows(listing: DataFrame) -> DataFrame:
-    """Listing rows in the catalog's shape: each row is a catalog entry seen once."""
-    rows = distinct_rows(listing)
-    return rows.select(
+    """Listing rows in the catalog's shape: each row is a catalog entry seen once, copies included."""
+    return listing.select(
         "bucket_name", "object_name", "last_modified", "size", "etag", "content_type",
         F.col("listed_at").alias("first_seen"), F.col("listed_at").alias("last_seen"),
     )
@@ -121,7 +133,7 @@ def merge_catalog(entries: DataFrame) -> DataFrame:
         latest.alias("_v"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
     bucket_latest = entries.groupBy("bucket_name").agg(F.max("last_seen").alias("_bucket_latest"))
-    return merged.join(bucket_latest, "bucket_name").select(
+    return join_per_bucket(merged, bucket_latest, ["bucket_name"], "object_name").select(
         "bucket_name", "object_name", *[F.col(f"_v.{c}").alias(c) for c in CATALOG_VALUES],
         "first_seen", "last_seen", (F.col("last_seen") == F.col("_bucket_latest")).alias("present"),
     )
@@ -163,7 +175,7 @@ def sync_plan(listing: DataFrame, state: DataFrame, pairs: DataFrame | None = No
     """
     files = current_files(listing)
     dests = pairs if pairs is not None else state.select("source_root", "dest_root").distinct()
-    targets = files.join(dests, "source_root")
+    targets = join_per_bucket(files, dests, ["source_root"], "rel_path")
     saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"),
                          F.lit(True).alias("_has_state"))
     joined = targets.join(saved, STATE_KEY, "left")
@@ -183,7 +195,7 @@ def sync_backlog(listing: DataFrame, state: DataFrame, pairs: DataFrame | None =
     """
     files = current_files(listing)
     pairs = pairs if pairs is not None else state.select("source_root", "dest_root").distinct()
-    targets = files.join(pairs, "source_root").select(*STATE_KEY, "size", "mtime_ms", F.lit(True).alias("_file"))
+    targets = join_per_bucket(files, pairs, ["source_root"], "rel_path").select(*STATE_KEY, "size", "mtime_ms", F.lit(True).alias("_file"))
     saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"),
                          F.lit(True).alias("_state"))
     both = targets.join(saved, STATE_KEY, "full_outer")
@@ -399,7 +411,7 @@ def resume_status(listing: DataFrame, state: DataFrame, pairs: DataFrame | None
     """Per (source_root, dest_root) with state: current files, those up to date, and those left to copy."""
     files = current_files(listing)
     pairs = pairs if pairs is not None else state.select("source_root", "dest_root").distinct()
-    targets = files.join(pairs, "source_root")
+    targets = join_per_bucket(files, pairs, ["source_root"], "rel_path")
     saved = state.select(*STATE_KEY, F.col("mtime_ms").alias("_saved_ms"), F.col("size").alias("_saved_size"))
     joined = targets.join(saved, STATE_KEY, "left")
     current = (F.col("_saved_ms") == F.col("mtime_ms")) & (F.col("_saved_size") == F.col("size"))

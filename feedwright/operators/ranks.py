@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from feedwright.functions.keys import uniform
 from feedwright.session import shared_dir
 
-ROWS_PER_BUCKET = 2_000_000
-
 
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count: a few per shuffle partition, so each bucket is a modest task."""

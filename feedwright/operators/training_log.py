@@ -27,14 +27,18 @@ def metric_kind(name: F.Column) -> F.Column:
     return F.when(name.isin(*ACCURACY_NAMES), F.lit("accuracy")).otherwise(name)
 
 
-def upsert_rows(log: DataFrame) -> DataFrame:
-    """Rows in the shape of the resolved table: one per raw row, with its logged time as a set."""
+def upsert_rows(log: DataFrame, one_accuracy: bool = False) -> DataFrame:
+    """Rows in the shape of the resolved table: one per raw row, with its logged time as a set.
+
+    With ``one_accuracy`` both spellings of accuracy are one metric, so the later of the two wins.
+    """
+    name = normalized_metric()
     return log.select(
         "run_id",
         "epoch",
         "step",
         "split",
-        normalized_metric().alias("metric"),
+        (metric_kind(name) if one_accuracy else name).alias("metric"),
         F.struct("logged_at", "value", "n_rows").alias("_latest"),
         F.array("logged_at").alias("_seen"),
     )
@@ -64,9 +68,9 @@ def resolved_view(state: DataFrame) -> DataFrame:
     )
 
 
-def resolve(log: DataFrame) -> DataFrame:
+def resolve(log: DataFrame, one_accuracy: bool = False) -> DataFrame:
     """Resolved metrics of a whole log: one row per key, latest wins, with attempts."""
-    return resolved_view(merge_resolved(upsert_rows(log)))
+    return resolved_view(merge_resolved(upsert_rows(log, one_accuracy)))
 
 
 def _with_kind(resolved: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def curves(resolved: DataFrame) -> DataFrame:
         sel = is_train & (F.col("kind") == kind) & usable
         num = F.sum(F.when(sel, F.col("value") * F.col("n_rows")))
         den = F.sum(F.when(sel, F.col("n_rows")))
-        return num / den
+        return F.try_divide(num, den)
 
     def val_last(kind: str) -> F.Column:
         sel = (F.col("split") == "val") & (F.col("kind") == kind)
@@ -107,7 +111,7 @@ def run_summary(log: DataFrame) -> DataFrame:
         F.max("logged_at").alias("ended_at"),
         F.max((normalized_metric() == "binary_accuracy").cast("int")).alias("_binary"),
     )
-    resolved = resolve(log)
+    resolved = resolve(log, one_accuracy=True)
     shape = resolved.groupBy("run_id").agg(
         F.max("epoch").cast("int").alias("n_epochs"),
         F.max("step").cast("long").alias("last_step"),

@@ -222,12 +222,12 @@ def compact_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_with_counts(df: DataFrame, partition_cols: list[str], count_cols: list[str], name: str) -> str:
-    """Write ``df`` partitioned by ``partition_cols`` and store exact row counts beside it."""
+    """Write batches partitioned by ``partition_cols`` and store beside them how many rows they hold."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.partitionBy(*partition_cols).parquet(path)
     written = spark.read.schema(df.schema).parquet(path)
-    written.groupBy(*count_cols).agg(F.count(F.lit(1)).alias("n_rows")).coalesce(1).write.json(path + "/_row_counts")
+    written.groupBy(*count_cols).agg(F.sum("n_rows").alias("n_rows")).coalesce(1).write.json(path + "/_row_counts")
     return path
 
 
@@ -255,7 +255,7 @@ def table_training_feed(spark: SparkSession, data_dir: str, epochs: int = 5) ->
     )
     batches = S.batch_groups(placed, ["split", "epoch", "worker"], F.col("_step"), ["texts", "labels"])
     feed = batches.select("split", "epoch", "worker", F.col("_batch").cast("int").alias("step"), "n_rows", "texts", "labels")
-    path = _write_with_counts(feed, ["split", "worker"], ["split", "epoch", "worker"], "table-feed")
+    path = _write_with_counts(feed, ["split", "worker"], ["split", "epoch"], "table-feed")
     return spark.read.schema(feed.schema).parquet(path).select("split", "epoch", "worker", "step", "n_rows", "texts", "labels")
 
 

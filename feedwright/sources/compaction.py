@@ -42,7 +42,7 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FI
     may delete when it created that folder itself.
     """
     old = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()[1]
-    if data_file_count(spark, old) <= 1:
+    if data_file_count(spark, old) == files_for(path_bytes(spark, old), target_bytes):
         return old
     new = compact_path(spark, old, target_bytes=target_bytes)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new}'")

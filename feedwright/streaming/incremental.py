@@ -28,7 +28,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path + "*")
+    # A stream takes a pattern, not a single file; this one fits the table's path alone.
+    return reader.parquet(path[:-1] + "[t]")
 
 
 def version_name(batch_id: int) -> str:
@@ -82,9 +83,10 @@ def eval_metrics(contrib: DataFrame) -> DataFrame:
     )
 
 
-def stream_eval_metrics(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+def stream_eval_metrics(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Running metrics per run and split; repeats across batches are dropped by streaming state."""
-    src = stream_table(spark, data_dir, "eval_outputs", max_files)
+    src = source if source is not None else stream_table(spark, data_dir, "eval_outputs", max_files)
     distinct = src.dropDuplicates(["run_id", "sample_key"])
     metrics = eval_metrics(eval_contributions(distinct))
     out = f"{root}/metrics"
@@ -104,7 +106,8 @@ def stream_eval_metrics(spark: SparkSession, data_dir: str, root: str, max_files
 # Training-log curves --------------------------------------------------------------
 
 
-def stream_train_log_curves(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+def stream_train_log_curves(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Learning curves kept current: merge each batch into the resolved log, then
     recompute and upsert only the (run, epoch) rows the batch touched."""
     state_root = f"{root}/resolved"
@@ -112,7 +115,7 @@ def stream_train_log_curves(spark: SparkSession, data_dir: str, root: str, max_f
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev_state = latest_version(spark, state_root, batch_id)
-        rows = T.upsert_rows(batch)
+        rows = T.upsert_rows(batch, one_accuracy=True)
         if prev_state:
             rows = spark.read.parquet(prev_state).unionByName(rows)
         state_path = f"{state_root}/{version_name(batch_id)}"
@@ -127,7 +130,8 @@ def stream_train_log_curves(spark: SparkSession, data_dir: str, root: str, max_f
             merged = kept.unionByName(fresh)
         merged.write.mode("overwrite").parquet(f"{out_root}/{version_name(batch_id)}")
 
-    run_available(stream_table(spark, data_dir, "train_log", max_files), f"{root}/checkpoint", handle)
+    stream = source if source is not None else stream_table(spark, data_dir, "train_log", max_files)
+    run_available(stream, f"{root}/checkpoint", handle)
     return spark.read.parquet(latest_version(spark, out_root))
 
 

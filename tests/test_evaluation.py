@@ -150,3 +150,18 @@ def test_upsert_in_any_batches_or_twice(spark, sf_dir, duck):
     for part in [parts[0], parts[1], parts[0]]:
         state = T.merge_resolved(state.unionByName(T.upsert_rows(part)))
     assert_same_rows(T.resolved_view(state).toPandas(), once, ["run_id", "epoch", "step", "split", "metric"])
+
+
+def test_later_accuracy_wins_whatever_its_spelling(spark):
+    """Made-up log: one step logged under both names, and an epoch without any rows."""
+    from datetime import datetime
+
+    from feedwright.operators import training_log
+
+    log = spark.createDataFrame(
+        [("r", 1, 1, "train", "accuracy", 0.1, 10, datetime(2024, 1, 1)),
+         ("r", 1, 1, "train", "binary_accuracy", 0.9, 10, datetime(2024, 1, 2)),
+         ("r", 2, 2, "train", "accuracy", 0.5, 0, datetime(2024, 1, 3))],
+        "run_id string, epoch int, step long, split string, metric string, value double, n_rows int, logged_at timestamp")
+    got = {r.epoch: r.train_accuracy for r in training_log.curves(training_log.resolve(log, one_accuracy=True)).collect()}
+    assert got == {1: 0.9, 2: None}

@@ -178,3 +178,21 @@ def test_sync_copy_bins_match_brute_force(spark, sf_dir):
         got = bins[(bins.source_root == src) & (bins.dest_root == dst)]
         assert dict(zip(got.bin, got.n_files)) == counts
         assert (got.n_files <= L.MAX_FILES_PER_BIN).all()
+
+
+def test_a_bucket_spreads_over_tasks_when_its_latest_listing_is_found(spark, sf_dir):
+    """The listing is never dealt by bucket, or bucket and time, alone."""
+    import re
+
+    from feedwright.operators import listings
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.read.parquet(f"{sf_dir}/object_listing.parquet")
+        plan = listings.current_listing(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [re.sub(r"#\d+", "", x) for x in re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan)]
+    assert any("object_name" in x for x in dealt) and any("_part" in x for x in dealt)
+    assert "bucket_name, listed_at" not in dealt

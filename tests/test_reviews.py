@@ -64,8 +64,10 @@ def test_epoch_orders_are_permutations(spark, sf_dir):
     for (epoch, subset), g in orders.groupby(["epoch", "subset"]):
         assert sorted(g.position) == list(range(len(g)))
         assert g.filepath.is_unique
-    val = orders[orders.subset == orders.subset.unique()[-1]]
-    assert val.groupby("epoch").apply(lambda g: tuple(g.sort_values("position").filepath)).nunique() >= 1
+    sequences = orders.sort_values("position").groupby(["subset", "epoch"])["filepath"].agg(tuple)
+    different = {subset: own.nunique() for subset, own in sequences.groupby(level="subset")}
+    n_epochs = orders.epoch.nunique()
+    assert n_epochs > 1 and sorted(different.values()) == [1, n_epochs]
 
 
 def test_split_sizes_deal_batches(spark, sf_dir):

@@ -60,16 +60,20 @@ def run_table_in_two_stops(spark, sf_dir, name, job, n_parts=6):
     data_dir = tempfile.mkdtemp(prefix="stream-data-")
     root = tempfile.mkdtemp(prefix="stream-root-")
 
+    schema = spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet")).schema
+
     def write(i):
-        suffix = "" if i == 0 else f".{i}"
-        pq.write_table(parts[i], os.path.join(data_dir, f"{name}.parquet{suffix}"))
+        pq.write_table(parts[i], os.path.join(data_dir, f"part-{i}.parquet"))
+
+    def arriving():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(data_dir)
 
     for i in range(3):
         write(i)
-    job(spark, data_dir, root, max_files=1)
+    job(spark, sf_dir, root, source=arriving())
     for i in range(3, len(parts)):
         write(i)
-    return job(spark, data_dir, root, max_files=1)
+    return job(spark, sf_dir, root, source=arriving())
 
 
 def test_stream_eval_metrics_equal_batch_metrics(spark, sf_dir, duck):
@@ -80,3 +84,13 @@ def test_stream_eval_metrics_equal_batch_metrics(spark, sf_dir, duck):
 def test_stream_curves_equal_batch_curves(spark, sf_dir, duck):
     got = run_table_in_two_stops(spark, sf_dir, "train_log", I.stream_train_log_curves)
     assert_same_rows(got.toPandas(), duck.execute(SP.STREAM_CURVES_SQL).fetchdf(), ["run_id", "epoch"])
+
+
+def test_a_table_streams_without_its_neighbours(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="stream-data-")
+    table = pq.read_table(os.path.join(sf_dir, "train_log.parquet")).slice(0, 50)
+    for name in ("train_log.parquet", "train_log.parquet.old"):
+        pq.write_table(table, os.path.join(folder, name))
+    seen = []
+    I.run_available(I.stream_table(spark, folder, "train_log"), f"{folder}/state", lambda batch, _: seen.append(batch.count()))
+    assert sum(seen) == 50
