@@ -75,9 +75,10 @@ def test_fingerprints_estimate_resemblance_and_merge(docs, texts, spark):
     rows = docs.select("doc_id", "text", fingerprints.sketch(F.col("text")).alias("sketch")).cache()
     kept = {r.doc_id: r.sketch for r in rows.collect()}
     assert kept[4] == kept[81] and kept[72] == [] and len(kept[79]) == fingerprints.KEPT
-    a, b = rows.alias("a"), rows.alias("b")
-    pairs = a.join(b, F.expr("a.doc_id < b.doc_id and b.doc_id < 72")).select(
-        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), fingerprints.resemblance(F.col("a.sketch"), F.col("b.sketch")).alias("near"))
+    one, two = rows.alias("one"), rows.alias("two")
+    pairs = one.join(two, F.expr("one.doc_id < two.doc_id and two.doc_id < 72")).select(
+        F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"),
+        fingerprints.resemblance(F.col("one.sketch"), F.col("two.sketch")).alias("near"))
     for r in pairs.collect():
         x, y = grams_of(texts[r.a], 5), grams_of(texts[r.b], 5)
         assert abs(r.near - (len(x & y) / len(x | y) if x | y else 1)) < 0.15
