@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.session import shared_dir
+
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 DEPTH = 5  # segments of a path with a place in the tree; what follows is one more, a wildcard
 COMMON = 5  # pages on which a segment must stand to keep its name
@@ -60,7 +62,8 @@ def _without_rare_segments(tree: DataFrame, common: int) -> DataFrame:
         name = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
             F.concat(F.lit("/"), F.when(F.col("here").isNull(), F.lit("*")).otherwise(F.col("segment")))
         )
-        tree = step.withColumn("template", F.concat("template", name)).drop("segment", "here")
+        # Each level reads the one before twice; written down, the plan doesn't double with every level.
+        tree = step.withColumn("template", F.concat("template", name)).drop("segment", "here").checkpoint()
     return tree.withColumn("template", F.when(F.size("parts") > DEPTH, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
 
 
@@ -71,6 +74,7 @@ def path_templates(pages: DataFrame, common: int = COMMON) -> DataFrame:
     smoothed ``purity``, the share of blocked pages.  Pages are counted before they
     move, so a host's size doesn't matter.
     """
+    shared_dir(pages.sparkSession)
     counts = pages.groupBy("host", "parts").agg(
         F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("decided"), F.sum(F.coalesce("blocked", F.lit(0))).alias("bad")
     )
