@@ -154,3 +154,33 @@ def run_summary(log: DataFrame) -> DataFrame:
         "ended_at",
         F.coalesce("restarted_epochs", F.lit(0)).cast("int").alias("restarted_epochs"),
     )
+
+
+HOUR_US = 3_600_000_000
+
+
+def throughput(log: DataFrame) -> DataFrame:
+    """Speed of every run's epochs: steps, rows, seconds, rows per second and the longest pause between steps.
+
+    A step counts at its latest log time, with the most rows logged then.  Pauses are
+    taken within each hour first and then between hours, so a long epoch spreads over many tasks.
+    """
+    steps = log.where("split = 'train'").groupBy("run_id", "epoch", "step").agg(
+        F.max(F.struct(F.unix_micros("logged_at").alias("at"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n"))).alias("last")
+    ).select("run_id", "epoch", "step", "last.at", "last.n", F.floor(F.col("last.at") / HOUR_US).alias("hour"))
+    in_hour = Window.partitionBy("run_id", "epoch", "hour").orderBy("at", "step")
+    hours = steps.withColumn("pause", F.col("at") - F.lag("at").over(in_hour)).groupBy("run_id", "epoch", "hour").agg(
+        F.count(F.lit(1)).alias("steps"), F.sum("n").alias("rows"), F.min(F.struct("at", "step", "n")).alias("first"),
+        F.max("at").alias("to"), F.max("pause").alias("pause"),
+    )
+    before = F.lag("to").over(Window.partitionBy("run_id", "epoch").orderBy("hour"))
+    epochs = hours.withColumn("pause", F.greatest("pause", F.col("first.at") - before)).groupBy("run_id", "epoch").agg(
+        F.sum("steps").alias("n_steps"), F.sum("rows").alias("n_rows"), F.min("first").alias("first"),
+        F.max("to").alias("to"), F.max("pause").alias("pause"),
+    )
+    seconds = (F.col("to") - F.col("first.at")) / 1e6
+    return epochs.select(
+        "run_id", "epoch", "n_steps", "n_rows", seconds.alias("seconds"),
+        F.try_divide(F.col("n_rows") - F.col("first.n"), seconds).alias("rows_per_second"),
+        (F.col("pause") / 1e6).alias("longest_pause"),
+    )

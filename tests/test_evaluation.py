@@ -126,14 +126,15 @@ def test_decode_scores(spark, data_dir, outputs):
     (P.learning_curves_by_epoch, P.LEARNING_CURVES_SQL, ["run_id", "epoch"]),
     (P.multiclass_per_class_metrics, P.PER_CLASS_METRICS_SQL, ["run_id", "split", "class_index"]),
     (P.run_summary, P.RUN_SUMMARY_SQL, ["run_id"]),
+    (P.training_throughput_by_epoch, P.TRAINING_THROUGHPUT_SQL, ["run_id", "epoch"]),
     (P.decode_scores, P.DECODE_SCORES_SQL, ["run_id", "sample_key"]),
     (P.evaluate_binary_run, P.EVALUATE_BINARY_SQL, ["run_id", "split"]),
     (P.evaluate_multiclass_run, P.EVALUATE_MULTICLASS_SQL, ["run_id", "split"]),
     (P.binary_roc_auc, P.ROC_AUC_SQL, ["run_id", "split"]),
     (P.multiclass_confusion, P.CONFUSION_SQL, ["run_id", "split", "label", "predicted"]),
     (P.binary_calibration_bins, P.CALIBRATION_SQL, ["run_id", "split", "bin"]),
-], ids=["train_log_upsert", "learning_curves_by_epoch", "multiclass_per_class_metrics", "run_summary", "decode_scores",
-        "evaluate_binary_run", "evaluate_multiclass_run", "binary_roc_auc", "multiclass_confusion", "binary_calibration_bins"])
+], ids=["train_log_upsert", "learning_curves_by_epoch", "multiclass_per_class_metrics", "run_summary",
+        "training_throughput_by_epoch", "decode_scores", "evaluate_binary_run", "evaluate_multiclass_run", "binary_roc_auc", "multiclass_confusion", "binary_calibration_bins"])
 def test_matches_reference_sql(spark, sf_dir, duck, job, sql, key):
     expected = duck.execute(sql).fetchdf()
     assert len(expected) > 0
