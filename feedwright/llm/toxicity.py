@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.training import Adam, fold_of, labelled_sample, sigmoid
+from feedwright.llm.training import Adam, float_rows, fold_of, labelled_sample, sigmoid
 from feedwright.llm.words import ALPHANUMERIC, find_words, mixed, slices, text_bytes
 from feedwright.session import shared_dir, ship_package
 
@@ -179,8 +179,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     if got is None or not len(got):
         chain.models = [np.append(np.zeros(len(vocabulary.hashes) + i), -30.0) for i in range(len(CATEGORIES))]
         return ToxicityModel(vocabulary, chain)
-    x = np.stack([np.frombuffer(v, dtype=np.float32) for v in got["x"].to_pylist()]).astype(np.float64)
-    toxic, strength = got["toxic"].to_numpy().astype(float), got["strong"].to_numpy()
+    x = float_rows(got["x"]).reshape(len(got), -1).astype(np.float64)
+    toxic, strength = got["toxic"].to_numpy().astype(float), got["strong"].to_numpy().copy()
+    del got
+    pa.default_memory_pool().release_unused()
     # A word and its beginnings each count, so one word brings up to four terms.
     return ToxicityModel(vocabulary, chain.fit(x, {
         "marked": toxic * (strength > 0), "heavy": toxic * (strength >= 3 * (1 + len(STEMS))), "toxic": toxic,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def float_rows(values: pa.ChunkedArray) -> np.ndarray:
+    """The 32-bit numbers stored in binary values, end to end, without an object for each value."""
+    parts = []
+    for chunk in values.chunks:
+        _, offsets, data = chunk.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+        parts.append(np.frombuffer(data, dtype=np.uint8)[ends[0] : ends[1]].view(np.float32))
+    return np.concatenate(parts)
+
+
 class Adam:
     """Gradient steps with running moments for a dictionary of weights."""
 
