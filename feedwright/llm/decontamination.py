@@ -115,7 +115,7 @@ def _search(docs: DataFrame, tables: list[PatternTables]) -> DataFrame:
                     [
                         batch.column(0).slice(a, b - a),
                         pa.array(np.diff(words.offsets)),
-                        pa.array([spans.get(i, []) for i in rows], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
+                        pa.array([_merged(spans.get(i, [])) for i in rows], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
                         pa.array([sorted(items.get(i, ())) for i in rows], pa.list_(pa.string())),
                     ],
                     names=["doc_id", "n_words", "spans", "items"],
@@ -125,15 +125,15 @@ def _search(docs: DataFrame, tables: list[PatternTables]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, {HITS}")
 
 
-def _merged(spans: list) -> list[tuple[int, int]]:
+def _merged(spans: list) -> list[dict]:
     """Spans from several searches of one document, in order and apart."""
-    out: list[list[int]] = []
+    out: list[dict] = []
     for first, last in sorted((s["first"], s["last"]) for s in spans):
-        if out and first <= out[-1][1]:
-            out[-1][1] = max(last, out[-1][1])
+        if out and first <= out[-1]["last"]:
+            out[-1]["last"] = max(last, out[-1]["last"])
         else:
-            out.append([first, last])
-    return [tuple(s) for s in out]
+            out.append({"first": first, "last": last})
+    return out
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:

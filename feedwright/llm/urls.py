@@ -4,8 +4,10 @@ Rules decide first: each names a host and the beginning of a path.  The addresse
 they decide are also what the templates learn from.  Per host, paths form a tree;
 variable segments such as numbers and rare names become wildcards, branches whose
 share of blocked pages does not differ beyond chance are merged, and a template is
-blocked when the smoothed share of blocked pages under it is high.  Addresses
-under templates without decided pages are allowed.
+blocked when its decided pages show with confidence that most under it are blocked.
+What is known of one rare name says little about another, so under their common
+wildcard each name counts once, however many pages it has.  Addresses under
+templates without decided pages are allowed.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 DEPTH = 5  # segments of a path with a place in the tree; what follows is one more, a wildcard
 COMMON = 5  # pages on which a segment must stand to keep its name
 Z = 1.96  # standard errors by which branches must differ to stay apart
-PRIOR = 2.0  # undecided pages, half of them blocked, added to every template
-BLOCKED_SHARE = 0.8
+BLOCKED_SHARE = 0.8  # share of blocked pages that a template must surpass with confidence
 SPREAD = 16  # parts into which the pages of one template are dealt for the join
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,8 +54,11 @@ def _first_template(path: Column) -> Column:
 
 
 def _without_rare_segments(tree: DataFrame, common: int) -> DataFrame:
-    """Walk down the tree and turn segments that stand on few pages below their parent into wildcards."""
-    tree = tree.withColumn("template", F.lit(""))
+    """Walk down the tree and turn segments that stand on few pages below their parent into wildcards.
+
+    ``rare`` is the path down to the first name lost that way, null if all are kept.
+    """
+    tree = tree.withColumn("template", F.lit("")).withColumn("rare", F.lit(None).cast("string"))
     for level in range(DEPTH):
         step = tree.withColumn("segment", F.get("parts", F.lit(level)))
         pages = step.groupBy("host", "template", "segment").agg(F.sum("pages").alias("here"))
@@ -62,38 +66,53 @@ def _without_rare_segments(tree: DataFrame, common: int) -> DataFrame:
         name = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
             F.concat(F.lit("/"), F.when(F.col("here").isNull(), F.lit("*")).otherwise(F.col("segment")))
         )
+        lost = F.when(F.col("here").isNull() & (F.col("segment") != "*"), F.concat("template", F.lit("/"), "segment"))
+        step = step.withColumn("rare", F.coalesce("rare", lost))
         # Each level reads the one before twice; written down, the plan doesn't double with every level.
         tree = step.withColumn("template", F.concat("template", name)).drop("segment", "here").checkpoint()
     return tree.withColumn("template", F.when(F.size("parts") > DEPTH, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
 
 
+def _surely_blocked(bad: Column, n: Column) -> Column:
+    """Lower end of Wilson's interval for the share of blocked ones, of which ``bad`` in ``n`` were seen; 0 if none was."""
+    middle = bad + Z * Z / 2
+    return (middle - Z * F.sqrt(bad * (1 - bad / F.greatest(n, F.lit(1))) + Z * Z / 4)) / (n + Z * Z)
+
+
 def path_templates(pages: DataFrame, common: int = COMMON) -> DataFrame:
     """Learn templates from pages with ``host``, ``parts`` (see ``judge_urls``) and ``blocked`` (null: undecided).
 
     Returns one row per host and ``parts`` with its ``template`` and the template's
-    smoothed ``purity``, the share of blocked pages.  Pages are counted before they
-    move, so a host's size doesn't matter.
+    ``purity``, the share of blocked pages that its decided pages make sure of.  Pages
+    are counted before they move, so a host's size doesn't matter.
     """
     shared_dir(pages.sparkSession)
     counts = pages.groupBy("host", "parts").agg(
         F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("decided"), F.sum(F.coalesce("blocked", F.lit(0))).alias("bad")
     )
-    tree = _without_rare_segments(counts, common)
-    branch = tree.groupBy("host", "template").agg(F.sum("decided").alias("n"), F.sum("bad").alias("b"))
+    tree = _without_rare_segments(counts, common).withColumn("pooled", F.col("rare").isNotNull())
+    seen = tree.groupBy("host", "template", "pooled", "rare").agg(F.sum("decided").alias("n"), F.sum("bad").alias("b"))
+    # A rare name is one observation, blocked if all its decided pages are.
+    once = F.col("pooled") & (F.col("n") > 0)
+    seen = seen.select(
+        "host", "template", "pooled", F.when(once, F.lit(1)).otherwise(F.col("n")).alias("n"),
+        F.when(once, (F.col("b") == F.col("n")).cast("long")).otherwise(F.col("b")).alias("b"),
+    )
+    branch = seen.groupBy("host", "template", "pooled").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
     # Siblings differ in their last named segment.
     branch = branch.withColumn("family", F.regexp_replace("template", r"/[^/*]+((?:/\*)*)$", "/*$1"))
-    family = branch.groupBy("host", "family").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    branch = branch.join(family, ["host", "family"])
+    family = branch.groupBy("host", "family", "pooled").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    branch = branch.join(family, ["host", "family", "pooled"])
     pooled = F.col("all_b") / F.col("all_n")
     apart = F.abs(F.col("b") / F.col("n") - (F.col("all_b") - F.col("b")) / (F.col("all_n") - F.col("n")))
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / (F.col("all_n") - F.col("n"))))
-    alike = (F.col("n") > 0) & (F.col("all_n") > F.col("n"))
+    # Under rare names the same name may be behind several branches and would count again for each.
+    alike = ~F.col("pooled") & (F.col("n") > 0) & (F.col("all_n") > F.col("n"))
     branch = branch.withColumn("merged", F.when(alike, apart <= Z * error).otherwise(F.lit(False)))
     branch = branch.withColumn("group", F.when(F.col("merged"), F.col("family")).otherwise(F.col("template")))
-    purity = (F.sum("b") + PRIOR / 2) / (F.sum("n") + PRIOR)
-    judged = branch.groupBy("host", "group", "merged").agg(purity.alias("purity"))
-    judged = branch.select("host", "template", "group", "merged").join(judged, ["host", "group", "merged"])
-    return tree.select("host", "parts", "template").join(judged, ["host", "template"]).select(
+    judged = branch.groupBy("host", "group", "merged", "pooled").agg(_surely_blocked(F.sum("b"), F.sum("n")).alias("purity"))
+    judged = branch.select("host", "template", "group", "merged", "pooled").join(judged, ["host", "group", "merged", "pooled"])
+    return tree.select("host", "parts", "template", "pooled").join(judged, ["host", "template", "pooled"]).select(
         "host", "parts", F.col("group").alias("template"), "purity"
     )
 

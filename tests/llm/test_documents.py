@@ -124,6 +124,16 @@ def test_decontamination_finds_every_window(spark, docs, texts):
         assert clean == {i for i, r in got.items() if not r.n_hit}
 
 
+def test_short_item_within_a_longer_passage_counts_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g h i j k l c d e")], "doc_id long, text string")
+    short, long = ("short", "c d e"), ("long", "a b c d e f g h i j")
+    for items in ([short, long], [long, short]):
+        bench = spark.createDataFrame(items, "item_id string, text string").coalesce(1)
+        for part_bytes in (1 << 20, 8):
+            r = decontamination.benchmark_hits(docs, bench, part_bytes=part_bytes).first()
+            assert ([tuple(s) for s in r.spans], r.n_hit, r["items"]) == ([(0, 10), (12, 15)], 13, ["long", "short"])
+
+
 def test_packing_keeps_all_ids_in_place(docs, texts):
     from tokenizers import Tokenizer
 
@@ -206,6 +216,19 @@ def test_urls_follow_the_longest_rule_and_learned_templates(spark):
     assert got[5].rule is None and got[5].verdict == "block" and got[104].verdict == "allow"
 
 
+def test_few_blocked_pages_do_not_block_other_rare_paths(spark):
+    # Made-up hosts: only /de/ is blocked by a rule, on one page to eight; the last host has many blocked rare names.
+    rows = [(100 * n + i, f"http://h{n}.example.com/de/{i}") for n in range(1, 9) for i in range(n)]
+    rows += [(100 * n + 50 + i, f"http://h{n}.example.com/{name}/{i}") for n in range(1, 9) for i, name in enumerate(["fr", "fr", "es"])]
+    rows += [(2000 + i, f"http://ads.example.com/{'new' if i == 0 else f'x{chr(97 + i)}'}/1") for i in range(21)]
+    rules = (("block", "example.com/de/"), ("block", "ads.example.com/x"))
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()
+    assert len(got) == len(rows)
+    assert {r.verdict for r in got if "/de/" in r.path} == {"block"}
+    assert {r.verdict for r in got if r.path.startswith(("/fr/", "/es/"))} == {"allow"}
+    assert [r.verdict for r in got if r.page_id == 2000] == ["block"]
+
+
 def test_digests_of_formatted_conversations(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", "b<"), (1, 0, "user", None), (1, 1, "assistant", "b<")], "conv_id long, turn long, role string, text string")
     r = chat.format_digests(chat.records_of_turn_rows(rows)).first()
