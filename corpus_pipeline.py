@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.llm.decontamination import without_benchmark
 from feedwright.llm.filtering import accepted
@@ -33,9 +34,27 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80 % of their five-word shingles, the one with the smallest id."""
-    copies = similar_documents(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents linked by sharing 80 % of their five-word shingles, the one with the smallest id.
+
+    Rows are told apart by id and text together: of rows equal in both one stays, and
+    different texts under one id are compared like any others.  So are rows without an
+    id, which stay only if no similar row has one.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    linked = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
+    path = scratch_path(spark, "near-copies")
+    rows.join(linked, "row_key").write.parquet(path)
+    rows = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key")
+    first = rows.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    copies = rows.join(first, "row_key", "left_anti").select("row_key")
+    repeated = rows.filter("times > 1").select("row_key")
+    kept = keyed.join(copies.unionByName(repeated), "row_key", "left_anti")
+    if not repeated.isEmpty():
+        once = keyed.join(repeated.join(first, "row_key", "left_semi"), "row_key", "left_semi").dropDuplicates(["row_key"])
+        kept = kept.unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
