@@ -30,7 +30,7 @@ from feedwright.session import scratch_path, ship_package
 
 BLOCK_BYTES = 6 << 20
 COUNTED = 1_000_000  # words of the corpus for each counting task
-TUNED = 8  # one block in so many serves to learn the weights
+AT_ONCE = 1 << 17  # tokens, up to the end of a document, whose own counts are deleted at a time
 ROUNDS = 15
 END = np.uint64(0x5BF0A8B1)  # stands for a text's end, and for the context of its first word
 BUCKETS = 40
@@ -171,43 +171,57 @@ class Weights:
         by_pair = np.divide(pair, context, out=np.zeros(len(pair)), where=seen)
         return bucket, np.stack([by_pair, word / self.n, np.full(len(word), self.uniform)], axis=1)
 
-    def responsibilities(self, bucket: np.ndarray, estimates: np.ndarray) -> np.ndarray:
-        """Expected number of tokens that each estimate accounts for, by bucket."""
+    def responsibilities(self, bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Expected number of tokens that each estimate accounts for, by bucket; each row stands for ``times`` tokens."""
         mix = self.share[bucket] * estimates
-        mix /= mix.sum(1, keepdims=True)
+        mix *= (times / mix.sum(1))[:, None]
         return np.stack([np.bincount(bucket, weights=column, minlength=BUCKETS) for column in mix.T], axis=1)
 
 
-def _learn_weights(counted: DataFrame, weights: Weights, rounds: int) -> None:
-    """Expectation-maximisation over the tokens of learned documents, each without its own document's counts."""
+def _learn_weights(counted: DataFrame, weights: Weights, rounds: int, path: str) -> None:
+    """Expectation-maximisation over the tokens of all learned documents, each without its own document's counts.
+
+    Tokens with the same three counts are alike to the weights, so they are stored once for some documents at a time, with their number.
+    """
 
     def deleted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block, grams = _counted(row)
-                rest = []
-                for place, total in grams:
-                    _, which, own = np.unique(block.doc * len(total) + place, return_inverse=True, return_counts=True)
-                    rest.append(total[place] - own[which])
-                # A word's context count is that of the word before it; a text's first word follows an end mark.
-                first = np.concatenate([[True], block.doc[1:] != block.doc[:-1]])
                 end = grams[0][1][grams[0][0][-1]] - 1
-                context = np.where(first, end, np.concatenate([[0], rest[0][:-1]]))
-                learned = np.array(row["learn"], dtype=bool)[block.doc]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[learned].astype(np.float32).tobytes()]) for x in (rest[1], context, rest[0])], names=["pair", "context", "word"]
-                )
+                starts = np.cumsum([0, *row["sizes"]])
+                cut = starts[:-1][np.diff(starts[:-1] // AT_ONCE, prepend=-1) > 0]
+                for a, b in zip(cut, np.append(cut[1:], starts[-1])):
+                    doc, rest = block.doc[a:b], []
+                    for place, total in grams:
+                        _, which, own = np.unique(doc * len(total) + place[a:b], return_inverse=True, return_counts=True)
+                        rest.append(total[place[a:b]] - own[which])
+                    # A word's context count is that of the word before it; a text's first word follows an end mark.
+                    first = np.concatenate([[True], doc[1:] != doc[:-1]])
+                    context = np.where(first, end, np.concatenate([[0], rest[0][:-1]]))
+                    counts = np.stack([rest[1], context, rest[0]])[:, np.array(row["learn"], dtype=bool)[doc]]
+                    counts = counts[:, np.lexsort(counts)]
+                    fresh = np.ones(counts.shape[1], dtype=bool)
+                    fresh[1:] = (counts[:, 1:] != counts[:, :-1]).any(0)
+                    times = np.diff(np.append(np.flatnonzero(fresh), len(fresh)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array([packed(x, 6)]) for x in counts[:, fresh]), pa.array([packed(times, 4)])],
+                        names=["pair", "context", "word", "times"],
+                    )
 
-    tokens = counted.mapInArrow(deleted, "pair binary, context binary, word binary").checkpoint()
+    counted.mapInArrow(deleted, "pair binary, context binary, word binary, times binary").write.option("compression", "zstd").parquet(path)
+    tokens = counted.sparkSession.read.parquet(path)
     for _ in range(rounds):
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((BUCKETS, 3))
             for batch in batches:
                 for row in batch.to_pylist():
-                    counts = [np.frombuffer(row[k], dtype=np.float32).astype(float) for k in ("pair", "context", "word")]
-                    for at in range(0, len(counts[0]), 1 << 18):
-                        total += weights.responsibilities(*weights.estimates(*(c[at : at + (1 << 18)] for c in counts)))
+                    counts = [unpacked(row[k], 6).astype(float) for k in ("pair", "context", "word")]
+                    times = unpacked(row["times"], 4).astype(float)
+                    for at in range(0, len(times), 1 << 18):
+                        some = slice(at, at + (1 << 18))
+                        total += weights.responsibilities(*weights.estimates(*(c[some] for c in counts)), times[some])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(BUCKETS)), *(pa.array(c.copy()) for c in total.T)], names=["bucket", "pair", "word", "uniform"]
             )
@@ -252,9 +266,7 @@ def score_documents(docs: DataFrame, learn: Column, rounds: int = ROUNDS) -> Dat
     different = totals.filter("kind = 0").agg(F.sum("seen")).first()[0] or 0
 
     weights = Weights(learned, different)
-    tuned = F.pmod(F.xxhash64("block"), F.lit(TUNED)) == 0
-    some = blocks.filter(tuned)
-    _learn_weights(_with_totals(*((some, totals.filter(tuned)) if some.head(1) else (blocks, totals))), weights, rounds)
+    _learn_weights(_with_totals(blocks, totals), weights, rounds, f"{folder}/learned")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -100,6 +100,13 @@ def test_language_model_counts_like_a_plain_count(docs, texts):
     assert sum(got[i].score for i in held) > sum(got[i].base_score for i in held)
 
 
+def test_language_model_learns_alike_however_documents_are_split(docs):
+    one, many = (
+        {r.doc_id: r.score for r in language_model.score_documents(docs.repartition(n, "doc_id"), F.lit(True)).collect()} for n in (1, 24)
+    )
+    assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], rel_tol=1e-9) for i in one)
+
+
 def test_decontamination_finds_every_window(spark, docs, texts):
     items = {"1": " ".join(texts[7].split()[:14]), "2": "ONE!", "3": None, "4": " ".join(texts[79].split()[100:130])}
     bench = spark.createDataFrame(list(items.items()), "item_id string, text string")
