@@ -24,17 +24,17 @@ from feedwright.session import ship_package
 
 TRAINING_ROWS = 6000
 PASSAGE_WORDS = 80
-MOST_PASSAGES = 64
+MOST_PASSAGES = 64  # of a document that the network is fitted on
 PAIRS = 64
 HIDDEN = 16
 FEATURES = 128 + PAIRS + 4
 
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def passage_features(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """One row of numbers per passage, and the first passage of each text (one more marks the end).
 
-    A passage is some 80 words; texts of more than 64 such passages are cut into
-    64 longer ones, so every word of a text counts while its rows stay few.
+    A passage is 80 words, the last one fewer.  With ``most``, texts of more passages
+    are cut into at most so many longer ones, so every word counts while rows stay few.
     Features: share of each ASCII character, hashed pairs of neighbouring
     characters, word length, repetition of words and size.  An empty text has
     one passage of zeros.
@@ -42,7 +42,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, begin = text_bytes(texts)
     words = find_words(texts, SPACED)
     n = np.diff(words.offsets)
-    long = np.maximum(PASSAGE_WORDS, -(-n // MOST_PASSAGES))
+    long = np.maximum(PASSAGE_WORDS, -(-n // most) if most else np.zeros_like(n))
     passages = np.maximum(1, -(-n // long))
     at = np.concatenate([[0], np.cumsum(passages)])
     rows = int(at[-1])
@@ -139,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                x, at = passage_features(batch.column(0).slice(a, b - a))
+                x, at = passage_features(batch.column(0).slice(a, b - a), MOST_PASSAGES)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]), batch.column(1).slice(a, b - a)],
                     names=["passages", "quality"],
