@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedwright.llm.training import fold_of
 from feedwright.llm.words import SPACED, find_words, mixed, packed, slices, unpacked
@@ -34,6 +35,7 @@ AT_ONCE = 1 << 17  # tokens, up to the end of a document, whose own counts are d
 ROUNDS = 15
 END = np.uint64(0x5BF0A8B1)  # stands for a text's end, and for the context of its first word
 BUCKETS = 40
+STEPS = 8  # size classes of estimates for every halving
 KEY_BITS = 56
 
 
@@ -58,6 +60,13 @@ class Block(NamedTuple):
         return out
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as a block's row takes megabytes."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _block(row: dict) -> Block:
     size = np.array(row["sizes"], dtype=np.int64)
     return Block(unpacked(row["tokens"], 4).astype(np.int64), np.repeat(np.arange(len(size)), size), np.frombuffer(row["words"], dtype=np.uint64))
@@ -104,23 +113,22 @@ def _write_totals(blocks: DataFrame, parts: int, path: str) -> None:
     """For every block, how often each of its words and pairs occurs in all learned documents."""
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _block(row)
-                learned = np.array(row["learn"], dtype=float)[block.doc]
-                for kind, (keys, place) in enumerate(block.grams()):
-                    count = np.bincount(place, weights=learned, minlength=len(keys))
-                    part = (keys >> np.uint64(KEY_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
-                    cut = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(parts))), len(keys))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(cut) - 1, row["block"])), pa.array(np.full(len(cut) - 1, kind, dtype=np.int32)),
-                            pa.array(part[cut[:-1]].astype(np.int64)),
-                            pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0)), 7) for a, b in zip(cut[:-1], cut[1:])]),
-                            pa.array([packed(count[a:b], 4) for a, b in zip(cut[:-1], cut[1:])]),
-                        ],
-                        names=["block", "kind", "part", "keys", "counts"],
-                    )
+        for row in _rows(batches):
+            block = _block(row)
+            learned = np.array(row["learn"], dtype=float)[block.doc]
+            for kind, (keys, place) in enumerate(block.grams()):
+                count = np.bincount(place, weights=learned, minlength=len(keys))
+                part = (keys >> np.uint64(KEY_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
+                cut = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(parts))), len(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(cut) - 1, row["block"])), pa.array(np.full(len(cut) - 1, kind, dtype=np.int32)),
+                        pa.array(part[cut[:-1]].astype(np.int64)),
+                        pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0)), 7) for a, b in zip(cut[:-1], cut[1:])]),
+                        pa.array([packed(count[a:b], 4) for a, b in zip(cut[:-1], cut[1:])]),
+                    ],
+                    names=["block", "kind", "part", "keys", "counts"],
+                )
 
     def answered(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         keys = [np.cumsum(unpacked(k, 7), dtype=np.uint64) for k in rows["keys"]]
@@ -178,61 +186,51 @@ class Weights:
         return np.stack([np.bincount(bucket, weights=column, minlength=BUCKETS) for column in mix.T], axis=1)
 
 
-def _learn_weights(counted: DataFrame, weights: Weights, rounds: int, path: str) -> None:
+def _bins(estimates: np.ndarray) -> np.ndarray:
+    """Number of each estimate's size class: 0 for none, then ``STEPS`` classes for every halving."""
+    halvings = -np.log2(estimates, out=np.zeros(len(estimates)), where=estimates > 0)
+    return np.where(estimates > 0, 1 + (halvings * STEPS).astype(np.int64), 0)
+
+
+def _learn_weights(counted: DataFrame, weights: Weights, rounds: int) -> None:
     """Expectation-maximisation over the tokens of all learned documents, each without its own document's counts.
 
-    Tokens with the same three counts are alike to the weights, so they are stored once for some documents at a time, with their number.
+    Tokens whose context is in one bucket and whose estimates are of one size are
+    alike to the weights.  So the tokens are counted by size, with the mean of their
+    estimates: two million classes at most, however large the corpus.
     """
 
     def deleted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block, grams = _counted(row)
-                end = grams[0][1][grams[0][0][-1]] - 1
-                starts = np.cumsum([0, *row["sizes"]])
-                cut = starts[:-1][np.diff(starts[:-1] // AT_ONCE, prepend=-1) > 0]
-                for a, b in zip(cut, np.append(cut[1:], starts[-1])):
-                    doc, rest = block.doc[a:b], []
-                    for place, total in grams:
-                        _, which, own = np.unique(doc * len(total) + place[a:b], return_inverse=True, return_counts=True)
-                        rest.append(total[place[a:b]] - own[which])
-                    # A word's context count is that of the word before it; a text's first word follows an end mark.
-                    first = np.concatenate([[True], doc[1:] != doc[:-1]])
-                    context = np.where(first, end, np.concatenate([[0], rest[0][:-1]]))
-                    counts = np.stack([rest[1], context, rest[0]])[:, np.array(row["learn"], dtype=bool)[doc]]
-                    counts = counts[:, np.lexsort(counts)]
-                    fresh = np.ones(counts.shape[1], dtype=bool)
-                    fresh[1:] = (counts[:, 1:] != counts[:, :-1]).any(0)
-                    times = np.diff(np.append(np.flatnonzero(fresh), len(fresh)))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array([packed(x, 6)]) for x in counts[:, fresh]), pa.array([packed(times, 4)])],
-                        names=["pair", "context", "word", "times"],
-                    )
-
-    counted.mapInArrow(deleted, "pair binary, context binary, word binary, times binary").write.option("compression", "zstd").parquet(path)
-    tokens = counted.sparkSession.read.parquet(path)
+        for row in _rows(batches):
+            block, grams = _counted(row)
+            end = grams[0][1][grams[0][0][-1]] - 1
+            starts = np.cumsum([0, *row["sizes"]])
+            cut = starts[:-1][np.diff(starts[:-1] // AT_ONCE, prepend=-1) > 0]
+            for a, b in zip(cut, np.append(cut[1:], starts[-1])):
+                doc, rest = block.doc[a:b], []
+                for place, total in grams:
+                    _, which, own = np.unique(doc * len(total) + place[a:b], return_inverse=True, return_counts=True)
+                    rest.append(total[place[a:b]] - own[which])
+                # A word's context count is that of the word before it; a text's first word follows an end mark.
+                first = np.concatenate([[True], doc[1:] != doc[:-1]])
+                context = np.where(first, end, np.concatenate([[0], rest[0][:-1]]))
+                learned = np.array(row["learn"], dtype=bool)[doc]
+                bucket, estimates = weights.estimates(rest[1][learned], context[learned], rest[0][learned])
+                by_pair, by_word, _ = estimates.T
+                kind, which, tokens = np.unique(
+                    (bucket << 40) + (_bins(by_pair) << 20) + _bins(by_word), return_inverse=True, return_counts=True
+                )
+                sums = (pa.array(np.bincount(which, weights=x, minlength=len(kind))) for x in (by_pair, by_word))
+                yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(tokens), *sums], names=["kind", "tokens", "pair", "word"])
+
+    alike = counted.mapInArrow(deleted, "kind long, tokens long, pair double, word double").groupBy("kind").agg(
+        F.sum("tokens").alias("tokens"), F.sum("pair").alias("pair"), F.sum("word").alias("word")
+    ).toArrow()
+    kind, tokens, pair, word = (alike[c].to_numpy() for c in alike.column_names)
+    estimates = np.stack([pair / tokens, word / tokens, np.full(len(kind), weights.uniform)], axis=1)
     for _ in range(rounds):
-
-        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((BUCKETS, 3))
-            for batch in batches:
-                for row in batch.to_pylist():
-                    counts = [unpacked(row[k], 6).astype(float) for k in ("pair", "context", "word")]
-                    times = unpacked(row["times"], 4).astype(float)
-                    for at in range(0, len(times), 1 << 18):
-                        some = slice(at, at + (1 << 18))
-                        total += weights.responsibilities(*weights.estimates(*(c[some] for c in counts)), times[some])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(BUCKETS)), *(pa.array(c.copy()) for c in total.T)], names=["bucket", "pair", "word", "uniform"]
-            )
-
-        sums = tokens.mapInArrow(expect, "bucket long, pair double, word double, uniform double").groupBy("bucket").agg(
-            F.sum("pair"), F.sum("word"), F.sum("uniform")
-        ).collect()
         # One token more for each estimate keeps all of them possible.
-        total = np.ones((BUCKETS, 3))
-        for bucket, *expected in sums:
-            total[bucket] += expected
+        total = 1 + weights.responsibilities(kind >> 40, estimates, tokens)
         share = total / total.sum(1, keepdims=True)
         settled = np.abs(share - weights.share).max() < 1e-3
         weights.share = share
@@ -265,29 +263,29 @@ def score_documents(docs: DataFrame, learn: Column, rounds: int = ROUNDS) -> Dat
     totals = spark.read.parquet(f"{folder}/totals")
     different = totals.filter("kind = 0").agg(F.sum("seen")).first()[0] or 0
 
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     weights = Weights(learned, different)
-    _learn_weights(_with_totals(blocks, totals), weights, rounds, f"{folder}/learned")
+    _learn_weights(_with_totals(blocks, totals), weights, rounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block, ((word_at, words), (pair_at, pairs)) = _counted(row)
-                word = words[word_at]
-                end = words[word_at[-1]]  # the last token is an end mark
-                bucket, estimates = weights.estimates(pairs[pair_at], np.concatenate([[end], word[:-1]]), word)
-                chance = (weights.share[bucket] * estimates).sum(1)
-                by_doc = lambda x: np.bincount(block.doc, weights=x, minlength=len(row["docs"]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row["docs"], batch.schema.field("docs").type.value_type),
-                        pa.array(row["sizes"], pa.int64()),
-                        pa.array(by_doc(word > 0).astype(np.int64)),
-                        pa.array(np.full(len(row["docs"]), learned)),
-                        pa.array(by_doc(np.log10((word + 1) / (learned + different + 1)))),
-                        pa.array(by_doc(np.log10(chance))),
-                    ],
-                    names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for row in _rows(batches):
+            block, ((word_at, words), (pair_at, pairs)) = _counted(row)
+            word = words[word_at]
+            end = words[word_at[-1]]  # the last token is an end mark
+            bucket, estimates = weights.estimates(pairs[pair_at], np.concatenate([[end], word[:-1]]), word)
+            chance = (weights.share[bucket] * estimates).sum(1)
+            by_doc = lambda x: np.bincount(block.doc, weights=x, minlength=len(row["docs"]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(row["docs"], id_type),
+                    pa.array(row["sizes"], pa.int64()),
+                    pa.array(by_doc(word > 0).astype(np.int64)),
+                    pa.array(np.full(len(row["docs"]), learned)),
+                    pa.array(by_doc(np.log10((word + 1) / (learned + different + 1)))),
+                    pa.array(by_doc(np.log10(chance))),
+                ],
+                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return _with_totals(blocks.drop("learn", "n"), totals).mapInArrow(
