@@ -115,12 +115,13 @@ def quarantine(annotations: DataFrame) -> DataFrame:
     return per_issue.unionByName(empty)
 
 
-def detection_targets(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def detection_targets(files: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(targets, rejected) for annotation rows, one target row per usable file.
 
     A file is rejected whole when an object has an unknown class, a coordinate
-    that is not a whole number, or no difficult flag; the reason names the
-    first failing check in that order.
+    that is not a whole number, or no difficult flag that is a number; the reason
+    names the first failing check in that order.  ``keep`` names further columns of
+    the files that the targets carry.
     """
     objs = F.coalesce(F.col("object"), F.array())
 
@@ -131,7 +132,7 @@ def detection_targets(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(any_obj(lambda o: class_label(o["name"]).isNull()), "unknown_class")
         .when(any_obj(lambda o: F.greatest(*[F.coalesce(~o["bndbox"][k].rlike(WHOLE_NUMBER), F.lit(True))
                                                 for k in COORDS])), "non_integer_coordinate")
-        .when(any_obj(lambda o: o["difficult"].isNull()), "missing_difficult")
+        .when(any_obj(lambda o: o["difficult"].try_cast("int").isNull()), "missing_difficult")
     )
     tagged = files.withColumn("reason", reason)
     rejected = tagged.where(F.col("reason").isNotNull()).select("filename", "reason")
@@ -146,7 +147,8 @@ def detection_targets(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.transform(objs, lambda o: F.array(*[coord(o, k) - F.lit(1.0).cast("float") for k in COORDS])).alias("boxes"),
         F.transform(objs, lambda o: class_label(o["name"])).alias("labels"),
         F.transform(objs, lambda o: ((coord(o, "xmax") - coord(o, "xmin")) * (coord(o, "ymax") - coord(o, "ymin"))).cast("float")).alias("area"),
-        F.transform(objs, lambda o: o["difficult"].cast("int")).alias("iscrowd"),
+        F.transform(objs, lambda o: o["difficult"].try_cast("int")).alias("iscrowd"),
+        *keep,
     )
     return targets, rejected
 

@@ -212,6 +212,7 @@ def channel_stats(records: DataFrame) -> DataFrame:
 def duplicate_groups(records: DataFrame) -> DataFrame:
     """Groups of two or more valid images with equal dataset, shape and pixel bytes.
 
+    ``label_conflict`` is true when class names differ; a missing name differs from any name.
     Images are grouped by shape and SHA-256 of their bytes, so only digests
     travel through the shuffle; every aggregate is partial and bounded.
     """
@@ -221,7 +222,8 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
     groups = keyed.groupBy("dataset", "height", "width", "channels", "_digest").agg(
         F.min("image_id").alias("first_image_id"), F.count(F.lit(1)).alias("n_images"),
         F.array_sort(F.collect_set("split")).alias("splits"),
-        (F.min("class_name") != F.max("class_name")).alias("label_conflict"),
+        (F.coalesce(F.min("class_name") != F.max("class_name"), F.lit(False)) | F.count("class_name").between(1, F.count(F.lit(1)) - 1))
+        .alias("label_conflict"),
     )
     return groups.where(F.col("n_images") >= 2).select(
         "first_image_id", "dataset", "n_images", "splits", (F.size("splits") > 1).alias("cross_split"), "label_conflict"

@@ -199,5 +199,84 @@ def score_head(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     return rows.withColumn("_s", score("values")).select("*", "_s.*").drop("_s")
 
 
+# Binary head over mini-batches -----------------------------------------------------
+
+POLAR_GROUPS = 32
+
+
+def word_polarity(train: DataFrame, least: int = 3, weakest: float = 0.2) -> DataFrame:
+    """How much more often each word is in positive than in negative texts, as a logarithm.
+
+    Rare words and words without a leaning are left out, so the frequent function
+    words never reach a join.
+    """
+    said = train.select("label", F.explode(F.array_distinct(_words_of("value"))).alias("word"))
+    counts = said.groupBy("word").agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    positive, every = train.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
+    leaning = F.log((F.col("pos") + 1) / (positive + 2)) - F.log((F.col("n") - F.col("pos") + 1) / (every - positive + 2))
+    return counts.select("word", leaning.alias("polarity")).where(F.abs("polarity") >= weakest)
+
+
+def _words_of(column: str):
+    return F.filter(F.split(F.lower(F.coalesce(column, F.lit(""))), TEXT_WORDS), lambda w: w != "")
+
+
+def polarity_features(rows: DataFrame, polarity: DataFrame, groups: int = POLAR_GROUPS) -> DataFrame:
+    """Add ``values``: the polarity of a text's different words summed up in ``groups`` groups of words, over the root of how many lean."""
+    said = rows.select("filepath", F.explode(F.array_distinct(_words_of("value"))).alias("word")).join(polarity, "word")
+    group = F.pmod(F.xxhash64("word"), F.lit(groups))
+    sums = said.groupBy("filepath").agg(
+        F.array(*(F.sum(F.when(group == g, F.col("polarity")).otherwise(0.0)) / F.sqrt(F.count(F.lit(1))) for g in range(groups))).alias("values")
+    )
+    none = F.array(*[F.lit(0.0)] * groups)
+    return rows.drop("value").join(sums, "filepath", "left").withColumn("values", F.coalesce("values", none))
+
+
+def learning_rate(step: int, steps: int) -> float:
+    """Share of the peak rate: up over the first tenth of all steps, then down to zero."""
+    warm = steps // 10
+    return step / warm if step < warm else 1 - step / steps
+
+
+def binary_logits(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add the head's ``logit``; the last weight is the constant."""
+    products = F.zip_with("values", F.array(*(F.lit(float(w)) for w in weights[:-1])), lambda x, w: x * w)
+    return rows.withColumn("logit", F.aggregate(products, F.lit(float(weights[-1])), lambda a, b: a + b))
+
+
+def binary_accuracy(rows: DataFrame, weights: np.ndarray) -> float | None:
+    return binary_logits(rows, weights).agg(F.avg(((F.col("logit") > 0) == (F.col("label") == 1)).cast("double"))).first()[0]
+
+
+def train_binary_head(feed: DataFrame, val: DataFrame, steps: int, steps_per_epoch: int, n_features: int,
+                      peak: float = 0.1) -> tuple[np.ndarray, list[tuple]]:
+    """Train one logit over the global mini-batches of ``feed`` (``step``, ``worker``, ``values``, ``label``).
+
+    Each step every worker returns the gradient sum of its share of the batch, and
+    the driver divides their total by the rows of the whole batch, so the number of
+    workers changes nothing but rounding.  Returns the weights and per step
+    (step, epoch, rate, train_loss, val_accuracy), the last after whole epochs only.
+    """
+    w = np.zeros(n_features + 1)
+    mean, square, history = np.zeros_like(w), np.zeros_like(w), []
+    for step in range(steps):
+
+        def gradient(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("filepath")
+            x = np.column_stack([np.stack(rows["values"].to_numpy()), np.ones(len(rows))])
+            y, z = rows["label"].to_numpy(), x @ w
+            loss = np.logaddexp(0, z) - y * z
+            return pd.DataFrame({"n": [len(rows)], "loss": [loss.sum()], "gradient": [x.T @ (1 / (1 + np.exp(-z)) - y)]})
+
+        shares = feed.where(F.col("step") == step).groupBy("worker").applyInPandas(gradient, "n long, loss double, gradient array<double>").collect()
+        n, rate = max(1, sum(r.n for r in shares)), learning_rate(step, steps)
+        g = np.sum([r.gradient for r in shares], axis=0) / n if shares else np.zeros_like(w)
+        mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
+        w = w - peak * rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-8)
+        last = (step + 1) % steps_per_epoch == 0
+        history.append((step, step // steps_per_epoch + 1, rate, sum(r.loss for r in shares) / n, binary_accuracy(val, w) if last else None))
+    return w, history
+
+
 def run_folder_name() -> str:
     return time.strftime("run-%Y%m%dT%H%M%SZ", time.gmtime())

@@ -8,9 +8,13 @@ quarantine table) are written under the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.operators import annotations as A
+from feedwright.operators.transforms import Both, ImageOnly, ReadImage, write_example_batches
 from feedwright.session import scratch_path
 from feedwright.sources.tables import read_table
 
@@ -50,6 +54,22 @@ def voc_detection_targets(spark: SparkSession, data_dir: str, year: str = DEFAUL
     return targets
 
 
+def detection_feed(spark: SparkSession, data_dir: str, read_image: ReadImage, both: Sequence[Both] = (), image_only: Sequence[ImageOnly] = (),
+                   year: str = DEFAULT_YEAR, image_set: str = DEFAULT_SET, batch: int = 16, seed: int = 0) -> DataFrame:
+    """Written training batches of one year's image set: each file's image and targets through the caller's functions.
+
+    Rows given to ``read_image`` have ``filename``, ``image_id``, ``size`` and the targets.
+    Files without usable targets or a positive size are quarantined with the reason.
+    """
+    found, missing = A.split_files(annotations(spark, data_dir), image_sets(spark, data_dir), year, image_set)
+    _write_report(missing, f"missing-annotations-{year}-{image_set}")
+    targets, rejected = A.detection_targets(found, keep=("size",))
+    sized = F.coalesce((F.col("size.width") > 0) & (F.col("size.height") > 0), F.lit(False))
+    unsized = targets.where(~sized).select("filename", F.lit("no_size").alias("reason"))
+    _write_report(rejected.unionByName(unsized), f"feed-quarantine-{year}-{image_set}")
+    return write_example_batches(targets.where(sized), scratch_path(spark, "detection-feed"), read_image, both, image_only, batch, seed)
+
+
 def detection_box_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.box_table(annotations(spark, data_dir))
 

@@ -9,15 +9,19 @@ training rows, and only training rows with a label in range are learned from
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import pixels as PX
 from feedwright.operators import images as I
+from feedwright.operators import inference
 from feedwright.operators import models as M
 from feedwright.operators import splits as S
 from feedwright.plans.images import records
-from feedwright.plans.reviews import reviews
+from feedwright.plans.reviews import holdout_split_exact, reviews
 from feedwright.session import scratch_path, ship_package
 
 SEED = 42
@@ -96,3 +100,75 @@ def train_image_head_data_parallel(spark: SparkSession, data_dir: str, workers:
              "image-head-history")
     scored = M.score_head(tensors.where(F.col("split") == "test"), w)
     return scored.select("image_id", "label", "predicted", "probability")
+
+
+def save_class_means(images: DataFrame, folder: str, n_inputs: int, n_classes: int) -> None:
+    """Save a classifier that knows each class by the mean of its training tensors; other and missing labels are left out."""
+    known = images.where(F.col("label").between(0, n_classes - 1)).select("label", F.posexplode("values").alias("at", "value"))
+    means: list[list[float] | None] = [None] * n_classes
+    for r in known.groupBy("label", "at").agg(F.avg("value").alias("mean")).collect():
+        means[r.label] = means[r.label] or [0.0] * n_inputs
+        means[r.label][r["at"]] = r["mean"]
+    inference.save_model_file(images.sparkSession, folder, json.dumps(means), n_inputs, n_classes)
+
+
+def open_class_means(path: str) -> inference.Predict:
+    """Open the classifier that ``save_class_means`` saved; a class's score is minus the mean squared distance to its mean."""
+    with open(path, encoding="utf-8") as file:
+        means = json.load(file)
+
+    def predict(images: np.ndarray) -> np.ndarray:
+        scores = np.full((len(images), len(means)), np.nan)
+        for i, mean in enumerate(means):
+            if mean:
+                scores[:, i] = -np.square(images.astype(np.float64) - np.array(mean)).mean(axis=1)
+        return scores
+
+    return predict
+
+
+def score_images_with_loaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every small test image with a saved classifier, opened from its file once per worker."""
+    rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & I.usable())
+    tensors = rows.select("image_id", "split", "label", I.normalized(rows, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
+    folder = scratch_path(spark, "class-means")
+    save_class_means(tensors.where(F.col("split") == "train"), folder, 3072, 10)
+    scored = inference.score_with_loader(tensors.where(F.col("split") == "test"), folder, open_class_means)
+    return scored.select("image_id", "label", "scores", inference.best_class("scores").alias("predicted"))
+
+
+def train_review_head_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, batch: int = 64, epochs: int = 5) -> DataFrame:
+    """Train a sentiment head over repeatable global mini-batches; return the history of every step.
+
+    Words' leanings are learned from the training files, then the head on top of
+    them.  The run's folder keeps both with their signature, and the accuracy of
+    the model as read back on the test set.
+    """
+    ship_package(spark)
+    run = f"{scratch_path(spark, 'review-head')}/{M.run_folder_name()}"
+    rows = reviews(spark, data_dir).select("filepath", "set", "value", "label")
+    train = rows.join(holdout_split_exact(spark, data_dir), "filepath")
+    M.word_polarity(train.where(F.col("subset") == "training")).write.parquet(f"{run}/polarity")
+    polarity = spark.read.parquet(f"{run}/polarity")
+    M.polarity_features(train, polarity).select("filepath", "subset", "label", "values").write.parquet(f"{run}/features")
+    features = spark.read.parquet(f"{run}/features")
+    fit, val = (features.where(F.col("subset") == s) for s in ("training", "validation"))
+
+    together = workers * batch
+    per_epoch = max(1, fit.count() // together)
+    ordered = S.hash_positions(S.epochs(fit, epochs), "filepath", SEED, S.epoch_salt("batch"), ["epoch"])
+    step = (F.col("epoch") - 1) * per_epoch + F.floor(F.col("position") / together)
+    dealt = ordered.where(F.col("position") < per_epoch * together).select(
+        "filepath", "label", "values", step.alias("step"), F.floor(F.col("position") % together / batch).alias("worker"))
+    # Files hold ranges of steps, so a step reads only its own.
+    dealt.repartitionByRange("step").sortWithinPartitions("step").write.parquet(f"{run}/feed")
+    w, history = M.train_binary_head(spark.read.parquet(f"{run}/feed"), val, epochs * per_epoch, per_epoch, M.POLAR_GROUPS)
+
+    spark.createDataFrame([(w.tolist(),)], "weights array<double>").coalesce(1).write.parquet(f"{run}/model")
+    M.save_signature(spark, run, {"value": "string"}, {"logit": "double"})
+    saved = np.array(spark.read.parquet(f"{run}/model").first().weights)
+    test = M.polarity_features(rows.where(F.col("set") == "test"), polarity)
+    spark.createDataFrame([("test", M.binary_accuracy(test, saved))], "set string, accuracy double").coalesce(1).write.parquet(f"{run}/metrics")
+    found = spark.createDataFrame(history, "step long, epoch int, rate double, train_loss double, val_accuracy double")
+    found.coalesce(1).write.parquet(f"{run}/history")
+    return spark.read.parquet(f"{run}/history")
