@@ -34,6 +34,14 @@ def distinct_files(files: DataFrame) -> DataFrame:
     return files.dropDuplicates(["filepath"])
 
 
+def without_texts(files: DataFrame) -> DataFrame:
+    """The files with only a mark of what is readable as ``content``.
+
+    For jobs that count, split or order files: texts then stay out of every shuffle.
+    """
+    return files.select("filepath", F.when(F.col("content").isNotNull(), F.lit(True)).alias("content"))
+
+
 def with_tree_fields(files: DataFrame) -> DataFrame:
     """Add name, set folder and class folder parsed from the path."""
     path = F.col("filepath")

@@ -32,6 +32,17 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.review_table(review_files(spark, data_dir))
 
 
+def listed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the review table without their texts."""
+    return R.review_table(R.without_texts(review_files(spark, data_dir))).drop("value")
+
+
+def _with_texts(spark: SparkSession, data_dir: str, placed: DataFrame) -> DataFrame:
+    """Add the texts of files that already have their places, so that each moves once for every written copy."""
+    texts = R.distinct_files(review_files(spark, data_dir).select("filepath", F.col("content").alias("texts")))
+    return placed.join(texts, "filepath")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     return f"{shared_dir(spark)}/tables/{table}"
 
@@ -60,7 +71,7 @@ def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, positives and steps per epoch of the test set and the 80/20 train/val split."""
-    rows = reviews(spark, data_dir).select("filepath", "set", "label")
+    rows = listed_reviews(spark, data_dir).select("filepath", "set", "label")
     split = S.random_split(rows, "filepath", SPLIT_SEED)
     split_col = F.when(F.col("set") == "test", F.lit("test")).otherwise(F.col("split"))
     per = split.groupBy(split_col.alias("split")).agg(
@@ -125,12 +136,12 @@ def loader_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split_train_val(spark: SparkSession, data_dir: str) -> DataFrame:
-    ex = select_examples(spark, data_dir).select("filepath")
+    ex = listed_reviews(spark, data_dir).where(F.col("set") == "train").select("filepath")
     return S.random_split(ex, "filepath", SPLIT_SEED)
 
 
 def holdout_split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    ex = select_examples(spark, data_dir).select("filepath")
+    ex = listed_reviews(spark, data_dir).where(F.col("set") == "train").select("filepath")
     return S.holdout_exact(ex, "filepath", HOLDOUT_SEED)
 
 
@@ -140,16 +151,21 @@ def shuffle_epoch_order(spark: SparkSession, data_dir: str, n_epochs: int = 3, s
     return ordered.select("epoch", "subset", "filepath", "position")
 
 
-def folder_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folder-loader examples with subset training / validation (exact 20%, seed 42) / test."""
-    files = R.text_folder(review_files(spark, data_dir))
+def listed_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folder-loader examples, without texts, with subset training / validation (exact 20%, seed 42) / test."""
+    files = R.text_folder(R.without_texts(review_files(spark, data_dir))).drop("text")
     train = S.holdout_exact(files.where(F.col("set") == "train"), "filepath", HOLDOUT_SEED)
     test = files.where(F.col("set") == "test").withColumn("subset", F.lit("test"))
     return train.unionByName(test)
 
 
+def folder_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples of every subset with their texts."""
+    return _with_texts(spark, data_dir, listed_subsets(spark, data_dir)).withColumnRenamed("texts", "text")
+
+
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    sizes = folder_subsets(spark, data_dir).groupBy("subset").agg(F.count(F.lit(1)).alias("n_rows"))
+    sizes = listed_subsets(spark, data_dir).groupBy("subset").agg(F.count(F.lit(1)).alias("n_rows"))
     shards = sizes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(FOLDER_SHARDS - 1))))
     n_batches = S.shard_counts(F.col("n_rows"), FOLDER_BATCH, FOLDER_SHARDS, F.col("shard"))
     return shards.select(
@@ -189,11 +205,11 @@ def repartition_for_workers(spark: SparkSession, data_dir: str, per_worker: int
 
 def materialize_training_cache(spark: SparkSession, data_dir: str, shards: int = 2) -> DataFrame:
     """Write (value, label) per set and shard, with a row-count file beside the data."""
-    rows = reviews(spark, data_dir).select("filepath", "set", "value", "label")
+    rows = listed_reviews(spark, data_dir).select("filepath", "set", "label")
     ranked = S.hash_positions(rows, "filepath", SPLIT_SEED, "cache", ["set"])
     dealt = ranked.withColumn("shard", (F.col("position") % F.lit(shards)).cast("int"))
     path = scratch_path(spark, "training-cache")
-    frozen = dealt.select("set", "shard", "position", "value", "label")
+    frozen = _with_texts(spark, data_dir, dealt).select("set", "shard", "position", F.col("texts").alias("value"), "label")
     frozen.write.partitionBy("set", "shard").parquet(path)
     written = spark.read.schema(frozen.schema).parquet(path)
     counts = written.groupBy("set", "shard").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -239,7 +255,7 @@ def table_training_feed(spark: SparkSession, data_dir: str, epochs: int = 5) ->
     (p mod 128) div 64, and the n mod 128 rows at the end sit the epoch out.
     """
     global_batch = BATCH_PER_WORKER * WORKERS
-    rows = reviews(spark, data_dir).where(F.col("set") == "train").select("filepath", "value", "label")
+    rows = listed_reviews(spark, data_dir).where(F.col("set") == "train").select("filepath", "label")
     split = S.random_split(rows, "filepath", SPLIT_SEED)
     salt = F.when(F.col("split") == "val", F.lit("feed:fixed")).otherwise(F.concat(F.lit("feed:"), F.col("epoch").cast("string")))
     ranked = S.hash_positions(S.epochs(split, epochs), "filepath", SPLIT_SEED, salt, ["split", "epoch"], "position", "_n")
@@ -250,10 +266,10 @@ def table_training_feed(spark: SparkSession, data_dir: str, epochs: int = 5) ->
         (F.floor(F.col("position") % F.lit(global_batch) / F.lit(BATCH_PER_WORKER))).cast("int").alias("worker"),
         F.floor(F.col("position") / F.lit(global_batch)).cast("int").alias("_step"),
         "position",
-        F.col("value").alias("texts"),
+        "filepath",
         F.col("label").alias("labels"),
     )
-    batches = S.batch_groups(placed, ["split", "epoch", "worker"], F.col("_step"), ["texts", "labels"])
+    batches = S.batch_groups(_with_texts(spark, data_dir, placed), ["split", "epoch", "worker"], F.col("_step"), ["texts", "labels"])
     feed = batches.select("split", "epoch", "worker", F.col("_batch").cast("int").alias("step"), "n_rows", "texts", "labels")
     path = _write_with_counts(feed, ["split", "worker"], ["split", "epoch"], "table-feed")
     return spark.read.schema(feed.schema).parquet(path).select("split", "epoch", "worker", "step", "n_rows", "texts", "labels")
@@ -261,16 +277,16 @@ def table_training_feed(spark: SparkSession, data_dir: str, epochs: int = 5) ->
 
 def folder_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of 32 per subset in a repeatable order, batch i dealt to shard i mod 2."""
-    subsets = folder_subsets(spark, data_dir)
+    subsets = listed_subsets(spark, data_dir)
     ranked = S.hash_positions(subsets, "filepath", HOLDOUT_SEED, "batches", ["subset"])
     placed = ranked.select(
         "subset",
         F.floor(F.col("position") / F.lit(FOLDER_BATCH)).cast("int").alias("_b"),
         "position",
-        F.col("text").alias("texts"),
+        "filepath",
         F.col("label").alias("labels"),
     )
-    batches = S.batch_groups(placed, ["subset"], F.col("_b"), ["texts", "labels"])
+    batches = S.batch_groups(_with_texts(spark, data_dir, placed), ["subset"], F.col("_b"), ["texts", "labels"])
     return batches.select(
         "subset",
         F.col("_batch").cast("int").alias("batch_index"),

@@ -7,6 +7,7 @@ import pytest
 from feedwright.plans import annotations as A
 from feedwright.plans import evaluation as E
 from feedwright.plans import listings as L
+from feedwright.plans import reviews as R
 
 
 def plan_text(df) -> str:
@@ -36,3 +37,23 @@ def test_no_python_or_cartesian_steps(spark, sf_dir, job):
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert step not in text, step
     assert "codegen id" in text
+
+
+@pytest.mark.parametrize("job", [R.review_split_summary, R.split_sizes, R.holdout_split_exact], ids=lambda j: j.__name__)
+def test_texts_stay_out_of_shuffles(spark, tmp_path, job):
+    long = "x" * 10_000
+    files = [(f"/reviews/{s}/{c}/{i}_{8 if c == 'pos' else 2}.txt", long) for i in range(200) for s in ("train", "test") for c in ("pos", "neg")]
+    spark.createDataFrame(files, "filepath string, content string").write.parquet(f"{tmp_path}/review_files.parquet")
+    rows = job(spark, str(tmp_path))
+    rows.collect()
+    moved, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("dataSize").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    assert moved and sum(moved) < len(files) * 1000
