@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, FloatType, StructField, StructType
 
 from feedwright.functions import pixels as PX
 from feedwright.functions.keys import epoch_salt, uniform, uniform_int
@@ -181,6 +181,29 @@ def _px() -> list[Column]:
     return [F.col(c) for c in PIXEL_COLS]
 
 
+OUTPUT_BYTES = 32 * 1024 * 1024
+
+
+def with_pixels(rows: DataFrame, column: str, udf, args: list[str], row_bytes: int) -> DataFrame:
+    """Add or replace ``column`` by what ``udf`` makes of the columns ``args``.
+
+    A pandas UDF returns as many rows at once as it is given, which is too much where each
+    result is far larger than its input.  Here results leave Python in pieces of about
+    ``OUTPUT_BYTES``, taking ``row_bytes`` as the size of one.
+    """
+    step, function = max(1, OUTPUT_BYTES // row_bytes), udf.func
+
+    def compute(batches):
+        for batch in batches:
+            for i in range(0, len(batch), step):
+                part = batch.iloc[i:i + step].reset_index(drop=True)
+                yield part.assign(**{column: function(*(part[a] for a in args))})
+
+    kept = [f for f in rows.schema.fields if f.name != column]
+    ordered = rows.select(*(f.name for f in kept), *([column] if column in rows.columns else []))
+    return ordered.mapInPandas(compute, StructType([*kept, StructField(column, udf.returnType)]))
+
+
 # Jobs over images -----------------------------------------------------------------
 
 def folder_rgb(images: DataFrame) -> DataFrame:
@@ -236,9 +259,14 @@ def grey_tensors(records: DataFrame) -> DataFrame:
                        tensor_udf(None, None)(*_px()).alias("values"))
 
 
+def resized(images: DataFrame, size: int) -> DataFrame:
+    """The images with ``pixels`` as RGB of ``size`` by ``size``."""
+    return with_pixels(images, "pixels", resize_udf(size, size), PIXEL_COLS, size * size * 3)
+
+
 def resized_folder(images: DataFrame, size: int = 224) -> DataFrame:
-    return images.select("image_id", "class_name", F.lit(size).alias("height"), F.lit(size).alias("width"),
-                         resize_udf(size, size)(*_px()).alias("pixels"))
+    return resized(images.select("image_id", "class_name", *PIXEL_COLS), size).select(
+        "image_id", "class_name", F.lit(size).alias("height"), F.lit(size).alias("width"), "pixels")
 
 
 def epochs(df: DataFrame, n_epochs: int) -> DataFrame:
@@ -303,30 +331,14 @@ def resized_crop_box(seed: int, tries: int = 10, scale=(0.08, 1.0), ratio=(3 / 4
 def random_resized_crops(images: DataFrame, seed: int, n_epochs: int, size: int = 224, flip: bool = False) -> DataFrame:
     drawn = epochs(images, n_epochs).withColumn("_box", resized_crop_box(seed)).select("*", "_box.*").drop("_box")
     drawn = drawn.withColumn("flipped", (uniform(seed, epoch_salt("flip"), "image_id") < F.lit(0.5)) if flip else F.lit(False))
-    return drawn.withColumn(
-        "pixels",
-        box_resize_udf(size, size)(*_px(), F.col("top"), F.col("left"), F.col("box_h"), F.col("box_w"), F.col("flipped")),
-    )
+    return with_pixels(drawn, "pixels", box_resize_udf(size, size), [*PIXEL_COLS, "top", "left", "box_h", "box_w", "flipped"], size * size * 3)
 
 
 def normalized(df: DataFrame, mean: np.ndarray, std: np.ndarray, size: int) -> Column:
     return tensor_udf(mean, std)(F.col("pixels"), F.lit(size), F.lit(size), F.lit(3))
 
 
-ARROW_BATCH_BUDGET = 64 * 1024 * 1024
-
-
-def limit_arrow_batch(spark, bytes_per_row: int, budget: int = ARROW_BATCH_BUDGET) -> int:
-    """Lower the Arrow batch row limit so one batch of rows this wide stays within ``budget`` bytes.
-
-    A pandas UDF's output batch has as many rows as its input batch, so a
-    224 x 224 float tensor per row (about 600 KB) would make the default batch
-    several gigabytes.  The limit is only ever lowered.
-    """
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    wanted = max(16, budget // max(1, bytes_per_row))
-    if wanted < current:
-        spark.conf.set(key, str(wanted))
-        return wanted
-    return current
+def normalized_images(images: DataFrame, mean: np.ndarray, std: np.ndarray, size: int) -> DataFrame:
+    """RGB images of ``size`` by ``size`` with ``values``, their normalized floats, channel by channel, in place of pixels."""
+    square = images.withColumns({"height": F.lit(size), "width": F.lit(size), "channels": F.lit(3)})
+    return with_pixels(square, "values", tensor_udf(mean, std), PIXEL_COLS, size * size * 3 * 4).drop(*PIXEL_COLS)

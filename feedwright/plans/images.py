@@ -22,6 +22,7 @@ AUGMENT_SEED = 0
 BATCH_ROWS = 64
 SHARDS = 4
 FEED_WORKERS = 2
+FEED_FILE_ROWS = 20_000
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,6 @@ def image_to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resize_images(spark: SparkSession, data_dir: str, size: int = 224) -> DataFrame:
-    I.limit_arrow_batch(spark, size * size * 3 + 80 * 80 * 4)
     return I.resized_folder(I.valid_folder(records(spark, data_dir), "val"), size)
 
 
@@ -90,51 +90,50 @@ def random_flip_images(spark: SparkSession, data_dir: str, seed: int = AUGMENT_S
 
 def random_resized_crop(spark: SparkSession, data_dir: str, seed: int = AUGMENT_SEED, epochs: int = 1) -> DataFrame:
     images = I.valid_folder(records(spark, data_dir), "train")
-    I.limit_arrow_batch(spark, 224 * 224 * 3 + 80 * 80 * 4)
     out = I.random_resized_crops(images, seed, epochs)
     return out.select("epoch", "image_id", "top", "left", "box_h", "box_w", "pixels")
 
 
 def small_image_test_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & (F.col("split") == "test") & I.usable())
-    return rows.select("image_id", "label", F.array(*[F.lit(v) for v in (3, 32, 32)]).alias("shape"),
-                       I.normalized(rows, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
+    images = I.normalized_images(rows.select("image_id", "label", "pixels"), PX.SMALL_MEAN, PX.SMALL_STD, 32)
+    return images.select("image_id", "label", F.array(*[F.lit(v) for v in (3, 32, 32)]).alias("shape"), "values")
 
 
 def _shuffled_feed(df: DataFrame, seed: int, name: str, workers: int) -> DataFrame:
-    """Write per-epoch rows in a fresh hash order, dealt round-robin to worker shards."""
+    """Write per-epoch rows in a fresh hash order, dealt round-robin to worker shards.
+
+    A shard's files each hold one run of positions, so that many tasks write it.
+    """
     ranked = S.hash_positions(df, "image_id", seed, F.concat(F.lit(name + ":"), F.col("epoch").cast("string")), ["epoch"])
     dealt = ranked.withColumn("worker", (F.col("position") % F.lit(workers)).cast("int"))
     path = scratch_path(df.sparkSession, name)
-    dealt.repartition("epoch", "worker").sortWithinPartitions("epoch", "worker", "position").write.partitionBy(
+    run = F.floor(F.col("position") / F.lit(workers * FEED_FILE_ROWS))
+    dealt.repartition("epoch", "worker", run).sortWithinPartitions("epoch", "worker", "position").write.partitionBy(
         "epoch", "worker").parquet(path)
     return df.sparkSession.read.schema(dealt.schema).parquet(path)
 
 
 def small_image_train_feed(spark: SparkSession, data_dir: str, seed: int = AUGMENT_SEED, epochs: int = 1) -> DataFrame:
-    I.limit_arrow_batch(spark, 3072 * 4)
     out = I.augmented_small(small_train(spark, data_dir), seed, epochs, crop=True, flip=True)
-    feed = out.select("epoch", "image_id", "label", "off_y", "off_x", "flipped",
-                      I.normalized(out, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
+    feed = I.normalized_images(out.select("epoch", "image_id", "label", "off_y", "off_x", "flipped", "pixels"), PX.SMALL_MEAN, PX.SMALL_STD, 32)
     written = _shuffled_feed(feed, seed, "small-image-feed", FEED_WORKERS)
     return written.select("epoch", "image_id", "label", "off_y", "off_x", "flipped", "values")
 
 
 def folder_image_eval_feed(spark: SparkSession, data_dir: str, size: int = 224) -> DataFrame:
     images = I.with_folder_labels(I.valid_folder(records(spark, data_dir), "val"))
-    I.limit_arrow_batch(spark, size * size * 3 * 4)
-    resized = images.select("image_id", "label", I.resize_udf(size, size)(*[F.col(c) for c in I.PIXEL_COLS]).alias("pixels"))
-    return resized.select("image_id", "label", F.array(*[F.lit(v) for v in (3, size, size)]).alias("shape"),
-                          I.normalized(resized, PX.FOLDER_MEAN, PX.FOLDER_STD, size).alias("values"))
+    resized = I.resized(images.select("image_id", "label", *I.PIXEL_COLS), size).select("image_id", "label", "pixels")
+    return I.normalized_images(resized, PX.FOLDER_MEAN, PX.FOLDER_STD, size).select(
+        "image_id", "label", F.array(*[F.lit(v) for v in (3, size, size)]).alias("shape"), "values")
 
 
 def folder_image_train_feed(spark: SparkSession, data_dir: str, seed: int = AUGMENT_SEED, epochs: int = 1,
                             size: int = 224) -> DataFrame:
     images = I.with_folder_labels(I.valid_folder(records(spark, data_dir), "train"))
-    I.limit_arrow_batch(spark, size * size * 3 * 4)
     out = I.random_resized_crops(images, seed, epochs, size, flip=True)
-    return out.select("epoch", "image_id", "label", "top", "left", "box_h", "box_w", "flipped",
-                      I.normalized(out, PX.FOLDER_MEAN, PX.FOLDER_STD, size).alias("values"))
+    kept = out.select("epoch", "image_id", "label", "top", "left", "box_h", "box_w", "flipped", "pixels")
+    return I.normalized_images(kept, PX.FOLDER_MEAN, PX.FOLDER_STD, size)
 
 
 def batch_rows(spark: SparkSession, data_dir: str, batch: int = BATCH_ROWS) -> DataFrame:

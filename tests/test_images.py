@@ -212,3 +212,10 @@ def test_resize_matches_pixel_by_pixel_statement():
             cols = [naive_resize_axis([rows[y][x] for y in range(9)], out_h) for x in range(out_w)]
             want = np.array([[round(cols[x][y]) for x in range(out_w)] for y in range(out_h)])
             assert np.abs(got[:, :, c] - np.clip(want, 0, 255)).max() <= 1
+
+
+def test_resizing_leaves_session_settings_alone(spark, sf_dir):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    assert P.resize_images(spark, sf_dir).count() and P.folder_image_train_feed(spark, sf_dir).count()
+    assert spark.conf.get(key) == before
