@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +33,20 @@ def _history(spark: SparkSession, rows: list, columns: str, name: str) -> None:
 
 
 def train_review_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """Fit the text pipeline on the training set, save it with its signature; return (path, test scores)."""
-    rows = reviews(spark, data_dir).select("filepath", "value", "set", "label")
-    train = rows.where(F.col("set") == "train")
-    test = rows.where(F.col("set") == "test")
-    model = M.text_pipeline().fit(train)
+    """Fit the text pipeline on the training set, save it with its signature; return (path, test scores).
+
+    Texts are turned into features once; fitting, metrics and scores read those.
+    """
     path = scratch_path(spark, "review-model")
-    model.save(f"{path}/model")
+    *to_features, classifier = M.text_pipeline().getStages()
+    rows = reviews(spark, data_dir).select("filepath", "value", "set", "label")
+    PipelineModel(to_features).transform(rows).select("filepath", "set", "label", "features").write.parquet(f"{path}/features")
+    stored = spark.read.parquet(f"{path}/features")
+    train, test = stored.where(F.col("set") == "train"), stored.where(F.col("set") == "test")
+    fitted = classifier.fit(train)
+    PipelineModel([*to_features, fitted]).save(f"{path}/model")
     M.save_signature(spark, path, {"value": "string"}, {"probability": "double"})
-    scored = M.positive_probability(model.transform(test))
-    train_scored = M.positive_probability(model.transform(train))
+    scored, train_scored = (M.positive_probability(fitted.transform(part)) for part in (test, train))
     metrics = M.binary_metrics(train_scored, "train").unionByName(M.binary_metrics(scored, "test"))
     metrics.coalesce(1).write.parquet(f"{path}/metrics")
     return path, scored
