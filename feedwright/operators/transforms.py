@@ -69,9 +69,10 @@ def write_example_batches(rows: DataFrame, path: str, read_image: ReadImage, bot
     """Shuffle rows repeatably by their file names, cut them into batches of ``size`` and write the transformed examples.
 
     A batch's examples lie together in one file, as images of different shapes cannot be stacked.
+    Files keep at most ``size`` examples in a row group, as readers take up to thousands of rows of a group at once.
     """
     placed = hash_positions(rows, "filename", seed, "order")
     batch = F.floor(F.col("position") / size).cast("long")
     placed = placed.withColumn("batch", batch).drop("position").repartition("batch").sortWithinPartitions("batch", "filename")
-    transformed_examples(placed, read_image, both, image_only).write.parquet(path)
+    transformed_examples(placed, read_image, both, image_only).write.option("parquet.block.row.count.limit", size).parquet(path)
     return rows.sparkSession.read.parquet(path)

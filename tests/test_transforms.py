@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
+import pyarrow.parquet as pq
 
 from feedwright.operators import annotations as A
 from feedwright.operators.transforms import write_example_batches
@@ -34,6 +37,14 @@ def test_both_chains_apply_in_order_and_batches_keep_all_shapes(spark):
         assert r.boxes == [[2.0, 0.0, 3.0, 1.0]] * (i % 3) and r.labels == [5] * (i % 3)
 
 
+def test_readers_get_one_batch_of_images_at_a_time(spark, tmp_path):
+    rows = spark.range(300).selectExpr("concat('f', id) filename", "2 height", "2 width", "array(array(0f, 0f, 1f, 1f)) boxes", "array(1) labels")
+    write_example_batches(rows.coalesce(1), f"{tmp_path}/feed", plain_image, size=50)
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{tmp_path}/feed/*.parquet")]
+    assert sum(m.num_rows for m in files) == 300
+    assert max(m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)) <= 50
+
+
 def test_a_flag_that_is_no_number_rejects_its_file_only(spark):
     # Made-up annotations; the second has a flag that cannot be read.
     box = ("1", "1", "5", "5")
