@@ -188,6 +188,11 @@ def test_folder_eval_feed_values(spark, sf_dir):
         assert np.all(np.abs(got - want) <= tol[:, None])
 
 
+def test_folder_eval_images_are_enlarged_and_normalized_in_one_pass(spark, sf_dir):
+    plan = P.folder_image_eval_feed(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+
+
 def naive_resize_axis(values, m):
     """Triangle-filter resize of one list of numbers, written out pixel by pixel."""
     n = len(values)
