@@ -32,7 +32,9 @@ from feedwright.session import ship_package
 # How byte-level vocabularies split a text into words: contractions, then letters, numbers or other characters with
 # the space before them, then white space.
 WORDS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+")
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+ENCODED_BYTES = 1 << 20  # text encoded at a time
+DECODED_IDS = 1 << 18  # ids decoded at a time
 NEVER = np.iinfo(np.int64).max
 
 
@@ -252,7 +254,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder = _encoder(tokenizer_file)
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for a, b in slices(texts):
+            for a, b in slices(texts, ENCODED_BYTES):
                 ids, at = encoder.encode(texts.slice(a, b - a).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids))], names=["doc_id", "ids"]
@@ -262,6 +264,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
+def decode_lists(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    """The text of each list of ids, some lists at a time; a list longer than ``DECODED_IDS`` is decoded alone."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    pieces, at = [pa.array([], pa.string())], 0
+    while at < len(lists):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + DECODED_IDS, "right")) - 1)
+        part = lists.slice(at, to - at)
+        texts = vocabulary.decode(part.flatten(), offsets[at : to + 1] - offsets[at])
+        pieces.append(pa.array(texts, pa.string(), mask=part.is_null().to_numpy(False)))
+        at = to
+    return pa.concat_arrays(pieces)
+
+
 def decoded(ids: Column, tokenizer_file: str) -> Column:
     """The text that token ids stand for.
 
@@ -271,9 +286,7 @@ def decoded(ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        texts = _vocabulary(tokenizer_file).decode(lists.flatten(), offsets - offsets[0])
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))
+        return decode_lists(_vocabulary(tokenizer_file), lists)
 
     return decode(ids)
 

@@ -83,3 +83,18 @@ def test_vocabularies_whose_tokens_have_two_origins_are_refused(tmp_path):
     file.write_text(json.dumps({"added_tokens": [], "model": {"vocab": vocabulary, "merges": merges}}))
     with pytest.raises(ValueError):
         byte_pairs.Vocabulary(str(file))
+
+
+def test_long_columns_are_decoded_in_pieces(monkeypatch):
+    class Counting:
+        most = 0
+
+        def decode(self, ids, offsets):
+            self.most = max(self.most, len(ids))
+            return [" ".join(map(str, ids.slice(a, b - a).to_pylist())) for a, b in zip(offsets, offsets[1:])]
+
+    monkeypatch.setattr(byte_pairs, "DECODED_IDS", 10)
+    lists = [[i] * (i % 5) if i % 7 else None for i in range(100)] + [[1] * 25, []]
+    vocabulary = Counting()
+    got = byte_pairs.decode_lists(vocabulary, pa.array([[0], *lists], pa.list_(pa.int32())).slice(1)).to_pylist()
+    assert got == [None if x is None else " ".join(map(str, x)) for x in lists] and vocabulary.most == 25
