@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedwright.llm import similarity
 
 
@@ -38,3 +40,20 @@ def test_similar_sets_share_a_signature_and_others_do_not(most):
                 elif i >= 8 and size >= 50:
                     strangers += bool(signs[i] & signs[j])
     assert similar > 100 and (strangers < 20 or most < 80)  # parts of very unlike sets hold one n-gram each
+
+
+def test_only_rows_with_listed_keys_are_set_apart(spark):
+    rows = spark.range(-5000, 5000).select((F.col("id") * 7919).alias("key"), F.col("id").cast("string").alias("text"))
+    keys = rows.filter("key % 100 = 0").select("key")
+    single, listed = similarity.parted_by_keys(rows, "key", keys)
+    assert single.join(keys, "key").isEmpty() and listed.join(keys, "key").count() == keys.count() == 100
+    assert listed.count() < 110 and single.unionByName(listed).distinct().count() == 10000
+
+
+def test_texts_of_single_documents_stay_where_they_are(spark):
+    # Made-up texts without a word in common.
+    docs = spark.createDataFrame([(i, " ".join(f"{i}.{k}" for k in range(20))) for i in range(50)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    plan = kept._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
+    assert kept.count() == 50
