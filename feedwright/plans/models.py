@@ -81,14 +81,17 @@ def train_grey_image_mlp(spark: SparkSession, data_dir: str, epochs: int = 10, i
     return scored.select("image_id", "label", "predicted", "probability")
 
 
+def small_tensors(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """The valid small images of one split as normalized tensors in ``values``."""
+    rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & (F.col("split") == split) & I.usable())
+    return I.normalized_images(rows.select("image_id", "label", "pixels"), PX.SMALL_MEAN, PX.SMALL_STD, 32)
+
+
 def train_image_head_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, epochs: int = 8,
                                    steps_per_epoch: int = 10) -> DataFrame:
     """Linear softmax head on normalized small-image tensors, trained synchronously over ``workers``."""
     ship_package(spark)
-    rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & I.usable())
-    tensors = rows.select("image_id", "split", "label",
-                          I.normalized(rows, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
-    train_all = tensors.where((F.col("split") == "train") & F.col("label").between(0, 9))
+    train_all = small_tensors(spark, data_dir, "train").where(F.col("label").between(0, 9))
     held = S.holdout_exact(train_all, "image_id", SEED, 0.1, ("fit", "val"))
     run = f"{scratch_path(spark, 'image-head')}/{M.run_folder_name()}"
 
@@ -103,7 +106,7 @@ def train_image_head_data_parallel(spark: SparkSession, data_dir: str, workers:
     M.save_signature(spark, run, {"values": "array<float>[3072]"}, {"predicted": "int", "probability": "double"})
     _history(spark, history, "epoch int, train_loss double, train_accuracy double, val_loss double, val_accuracy double",
              "image-head-history")
-    scored = M.score_head(tensors.where(F.col("split") == "test"), w)
+    scored = M.score_head(small_tensors(spark, data_dir, "test"), w)
     return scored.select("image_id", "label", "predicted", "probability")
 
 
@@ -134,11 +137,9 @@ def open_class_means(path: str) -> inference.Predict:
 
 def score_images_with_loaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every small test image with a saved classifier, opened from its file once per worker."""
-    rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & I.usable())
-    tensors = rows.select("image_id", "split", "label", I.normalized(rows, PX.SMALL_MEAN, PX.SMALL_STD, 32).alias("values"))
     folder = scratch_path(spark, "class-means")
-    save_class_means(tensors.where(F.col("split") == "train"), folder, 3072, 10)
-    scored = inference.score_with_loader(tensors.where(F.col("split") == "test"), folder, open_class_means)
+    save_class_means(small_tensors(spark, data_dir, "train"), folder, 3072, 10)
+    scored = inference.score_with_loader(small_tensors(spark, data_dir, "test"), folder, open_class_means)
     return scored.select("image_id", "label", "scores", inference.best_class("scores").alias("predicted"))
 
 

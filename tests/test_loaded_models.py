@@ -74,3 +74,11 @@ def test_review_head_learns(spark, sf_dir):
     history = P.train_review_head_data_parallel(spark, sf_dir).orderBy("step").collect()
     assert [r.step for r in history] == list(range(len(history))) and history[-1].epoch == 5
     assert history[-1].train_loss < history[0].train_loss and history[-1].val_accuracy >= 0.7
+
+
+def test_tensors_keep_missing_labels(spark, tmp_path):
+    rows = [(i, "tiny10", split, label, 32, 32, 3, bytes(3072)) for i, split, label in [(1, "test", None), (2, "test", 7), (3, "train", 1)]]
+    columns = "image_id long, dataset string, split string, label int, height int, width int, channels int, pixels binary"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/image_records.parquet")
+    got = P.small_tensors(spark, str(tmp_path), "test").collect()
+    assert {r.image_id: (r.label, len(r["values"])) for r in got} == {1: (None, 3072), 2: (7, 3072)}
