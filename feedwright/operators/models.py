@@ -114,6 +114,9 @@ def class_scores(scored: DataFrame) -> DataFrame:
 
 # Synchronous data-parallel softmax head ------------------------------------------
 
+ROWS_AT_ONCE = 256  # rows held as a matrix of doubles
+
+
 def _gradient_sums(weights: np.ndarray, n_classes: int):
     """Per partition: [loss sum, hit count, row count, gradient sums of W and b] for the given weights."""
     w = weights
@@ -122,9 +125,7 @@ def _gradient_sums(weights: np.ndarray, n_classes: int):
         d = w.shape[0] - 1
         g = np.zeros_like(w)
         loss, hits, n = 0.0, 0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in (batch[i:i + ROWS_AT_ONCE] for batch in batches for i in range(0, len(batch), ROWS_AT_ONCE)):
             x = np.stack(pdf["values"].to_numpy()).astype(np.float64)
             y = pdf["label"].to_numpy().astype(np.int64)
             z = x @ w[:d] + w[d]
@@ -188,6 +189,10 @@ def score_head(rows: DataFrame, weights: np.ndarray) -> DataFrame:
 
     @F.pandas_udf("struct<predicted:int, probability:double>")
     def score(values: pd.Series) -> pd.DataFrame:
+        found = [best(values[i:i + ROWS_AT_ONCE]) for i in range(0, len(values), ROWS_AT_ONCE)]
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"predicted": [], "probability": []})
+
+    def best(values: pd.Series) -> pd.DataFrame:
         x = np.stack(values.to_numpy()).astype(np.float64)
         z = x @ w[:-1] + w[-1]
         z -= z.max(axis=1, keepdims=True)

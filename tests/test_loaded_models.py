@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +83,15 @@ def test_tensors_keep_missing_labels(spark, tmp_path):
     spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/image_records.parquet")
     got = P.small_tensors(spark, str(tmp_path), "test").collect()
     assert {r.image_id: (r.label, len(r["values"])) for r in got} == {1: (None, 3072), 2: (7, 3072)}
+
+
+def test_gradients_hold_few_rows_at_once(monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = pd.DataFrame({"values": list(draw.normal(size=(700, 3))), "label": draw.integers(0, 2, 700)})
+    w = draw.normal(size=(4, 2))
+    held, stack = [], np.stack
+    monkeypatch.setattr(M.np, "stack", lambda x: held.append(len(x)) or stack(x))
+    (got,) = M._gradient_sums(w, 2)(iter([rows]))
+    monkeypatch.setattr(M, "ROWS_AT_ONCE", 1000)
+    (whole,) = M._gradient_sums(w, 2)(iter([rows]))
+    assert held == [256, 256, 188, 700] and got.n[0] == 700 and np.allclose(got.grad[0], whole.grad[0])
