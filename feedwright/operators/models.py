@@ -17,12 +17,15 @@ import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from feedwright.session import write_marker
 
@@ -115,6 +118,27 @@ def class_scores(scored: DataFrame) -> DataFrame:
 # Synchronous data-parallel softmax head ------------------------------------------
 
 ROWS_AT_ONCE = 256  # rows held as a matrix of doubles
+PARTS_PER_WORKER = 8
+
+
+def _matrices(rows: DataFrame, n_features: int) -> RDD:
+    """``values`` and ``label`` as pairs of a matrix, of ``ROWS_AT_ONCE`` rows at most, and its labels.
+
+    Training reads its rows once per step.  As matrices they reach Python as they are
+    stored, one at a time, however many rows there are.
+    """
+    kind = np.float32 if rows.schema["values"].dataType == ArrayType(FloatType()) else np.float64
+
+    def packed(batches):
+        for part in (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), ROWS_AT_ONCE)):
+            x, y = part.column("values").flatten(), part.column("label")
+            stored = [c.to_numpy(zero_copy_only=False).astype(t).tobytes() for c, t in ((x, kind), (y, np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in stored], ["x", "y"])
+
+    def opened(row):
+        return np.frombuffer(row.x, kind).reshape(-1, n_features), np.frombuffer(row.y, np.int64)
+
+    return rows.select("values", "label").mapInArrow(packed, "x binary, y binary").rdd.map(opened).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _gradient_sums(weights: np.ndarray, n_classes: int):
@@ -143,43 +167,48 @@ def _gradient_sums(weights: np.ndarray, n_classes: int):
     return grads
 
 
-def evaluate_head(rows: DataFrame, weights: np.ndarray, n_classes: int) -> tuple[float, float, int]:
-    parts = rows.mapInPandas(_gradient_sums(weights, n_classes),
-                             "loss double, hits long, n long, grad array<double>").select("loss", "hits", "n").collect()
-    n = sum(r.n for r in parts)
-    return (sum(r.loss for r in parts) / n if n else None, sum(r.hits for r in parts) / n if n else None, n)
+def _sums(matrices: RDD, weights: np.ndarray) -> pd.DataFrame:
+    """What ``_gradient_sums`` finds in each partition."""
+    sums = _gradient_sums(weights, weights.shape[1])
+    parts = matrices.mapPartitions(lambda part: sums(pd.DataFrame({"values": list(x), "label": y}) for x, y in part))
+    return pd.concat(parts.collect() or [pd.DataFrame({"loss": [], "hits": [], "n": [], "grad": []})])
+
+
+def _means(sums: pd.DataFrame) -> tuple[float | None, float | None]:
+    """Loss and accuracy."""
+    n = int(sums["n"].sum())
+    return (float(sums["loss"].sum()) / n, int(sums["hits"].sum()) / n) if n else (None, None)
 
 
 def train_softmax_head(train: DataFrame, val: DataFrame, n_features: int, n_classes: int, workers: int,
                        epochs: int, steps_per_epoch: int, lr: float = 0.05, l2: float = 1e-4,
                        on_epoch=None) -> tuple[np.ndarray, list]:
-    """Full-batch synchronous training of a linear softmax layer over ``workers`` partitions (Adam steps).
+    """Full-batch synchronous training of a linear softmax layer over ``workers`` (Adam steps).
 
-    Each step's gradient is the sum over every partition divided by the global
-    batch size, so the result does not depend on ``workers`` beyond rounding.
+    Each worker's share of the batch lies in ``PARTS_PER_WORKER`` partitions.  Each step's
+    gradient is the sum over every partition divided by the global batch size, so the
+    result does not depend on ``workers`` beyond rounding.
     """
-    data = train.select("values", "label").repartition(workers).persist()
+    data = _matrices(train.select("values", "label").repartition(workers * PARTS_PER_WORKER), n_features)
+    held = _matrices(val, n_features)
     w = np.zeros((n_features + 1, n_classes))
     m, v = np.zeros_like(w), np.zeros_like(w)
     b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
     history = []
     for epoch in range(1, epochs + 1):
         for _ in range(steps_per_epoch):
-            parts = data.mapInPandas(_gradient_sums(w, n_classes),
-                                     "loss double, hits long, n long, grad array<double>").collect()
-            n = sum(r.n for r in parts)
-            g = sum(np.asarray(r.grad) for r in parts).reshape(w.shape) / max(n, 1)
+            sums = _sums(data, w)
+            g = sum((np.asarray(grad) for grad in sums["grad"]), np.zeros(w.size)).reshape(w.shape) / max(int(sums["n"].sum()), 1)
             g[:-1] += l2 * w[:-1]
             t += 1
             m = b1 * m + (1 - b1) * g
             v = b2 * v + (1 - b2) * g * g
             w = w - lr * (m / (1 - b1**t)) / (np.sqrt(v / (1 - b2**t)) + eps)
-        tl, ta, _ = evaluate_head(data, w, n_classes)
-        vl, va, _ = evaluate_head(val.select("values", "label"), w, n_classes)
-        history.append((epoch, tl, ta, vl, va))
+        history.append((epoch, *_means(_sums(data, w)), *_means(_sums(held, w))))
         if on_epoch:
             on_epoch(epoch, w)
     data.unpersist()
+    held.unpersist()
     return w, history
 
 

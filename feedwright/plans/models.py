@@ -68,30 +68,39 @@ def score_reviews_with_model(spark: SparkSession, data_dir: str, model_path: str
 
 def train_grey_image_mlp(spark: SparkSession, data_dir: str, epochs: int = 10, iters_per_epoch: int = 20) -> DataFrame:
     """Two hidden layers of 64 units on flat grey tensors; per-epoch history; scores of every test image."""
-    tensors = M.with_vector(I.grey_tensors(records(spark, data_dir)))
-    train_all = tensors.where((F.col("split") == "train") & F.col("label").between(0, 9))
+    grey = M.with_vector(I.grey_tensors(records(spark, data_dir)))
+    train_all = grey.where((F.col("split") == "train") & F.col("label").between(0, 9))
     held = S.holdout_exact(train_all, "image_id", SEED, 0.1, ("fit", "val"))
     model, history = M.mlp_epochs(held.where(F.col("subset") == "fit"), held.where(F.col("subset") == "val"),
                                   [784, 64, 64, 10], epochs, iters_per_epoch)
     path = scratch_path(spark, "grey-mlp")
     model.save(f"{path}/model")
     _history(spark, history, "epoch int, train_loss double, val_loss double, val_accuracy double", "grey-mlp-history")
-    test = tensors.where(F.col("split") == "test")
+    test = grey.where(F.col("split") == "test")
     scored = M.class_scores(model.transform(test))
     return scored.select("image_id", "label", "predicted", "probability")
 
 
-def small_tensors(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """The valid small images of one split as normalized tensors in ``values``."""
+def small_images(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """The valid small images of one split."""
     rows = records(spark, data_dir).where((F.col("dataset") == "tiny10") & (F.col("split") == split) & I.usable())
-    return I.normalized_images(rows.select("image_id", "label", "pixels"), PX.SMALL_MEAN, PX.SMALL_STD, 32)
+    return rows.select("image_id", "label", "pixels")
+
+
+def tensors(images: DataFrame) -> DataFrame:
+    """Small images with ``values``, their normalized tensors, in place of pixels."""
+    return I.normalized_images(images, PX.SMALL_MEAN, PX.SMALL_STD, 32)
+
+
+def small_tensors(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    return tensors(small_images(spark, data_dir, split))
 
 
 def train_image_head_data_parallel(spark: SparkSession, data_dir: str, workers: int = 2, epochs: int = 8,
                                    steps_per_epoch: int = 10) -> DataFrame:
     """Linear softmax head on normalized small-image tensors, trained synchronously over ``workers``."""
     ship_package(spark)
-    train_all = small_tensors(spark, data_dir, "train").where(F.col("label").between(0, 9))
+    train_all = small_images(spark, data_dir, "train").where(F.col("label").between(0, 9))
     held = S.holdout_exact(train_all, "image_id", SEED, 0.1, ("fit", "val"))
     run = f"{scratch_path(spark, 'image-head')}/{M.run_folder_name()}"
 
@@ -99,7 +108,7 @@ def train_image_head_data_parallel(spark: SparkSession, data_dir: str, workers:
         spark.createDataFrame([(epoch, w.reshape(-1).tolist())], "epoch int, weights array<double>").coalesce(1) \
             .write.parquet(f"{run}/epoch-{epoch:03d}")
 
-    w, history = M.train_softmax_head(held.where(F.col("subset") == "fit"), held.where(F.col("subset") == "val"),
+    w, history = M.train_softmax_head(tensors(held.where(F.col("subset") == "fit")), tensors(held.where(F.col("subset") == "val")),
                                       3072, 10, workers, epochs, steps_per_epoch, on_epoch=save_epoch)
     spark.createDataFrame([(w.shape[0], w.shape[1], w.reshape(-1).tolist())],
                           "rows int, cols int, weights array<double>").coalesce(1).write.parquet(f"{run}/model")

@@ -95,3 +95,10 @@ def test_gradients_hold_few_rows_at_once(monkeypatch):
     monkeypatch.setattr(M, "ROWS_AT_ONCE", 1000)
     (whole,) = M._gradient_sums(w, 2)(iter([rows]))
     assert held == [256, 256, 188, 700] and got.n[0] == 700 and np.allclose(got.grad[0], whole.grad[0])
+
+
+def test_matrices_hold_all_rows_few_at_a_time(spark):
+    rows = spark.range(700, numPartitions=1).selectExpr("array(id + 0.5D, 2D, -1D) AS values", "cast(id % 2 AS int) AS label")
+    matrices = M._matrices(rows, 3)
+    assert matrices.map(lambda m: len(m[0])).collect() == [256, 256, 188]
+    assert matrices.map(lambda m: (m[0][:, 0].sum(), m[1].sum())).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1])) == (245_000, 350)
