@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from feedwright.session import write_marker
+from feedwright.session import shared_dir, write_marker
 
 TEXT_WORDS = r"[^\p{L}\p{N}']+"
 
@@ -282,33 +282,66 @@ def binary_accuracy(rows: DataFrame, weights: np.ndarray) -> float | None:
     return binary_logits(rows, weights).agg(F.avg(((F.col("logit") > 0) == (F.col("label") == 1)).cast("double"))).first()[0]
 
 
+STEPS_TOGETHER = 32  # steps whose shares lie in one partition
+
+
+def _dealt_shares(feed: DataFrame, workers: int, steps: int) -> RDD:
+    """Each worker's share of each batch as (step, matrix with a column of ones, labels), some steps of a worker per partition."""
+    def share(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("filepath")
+        x = np.column_stack([np.stack(rows["values"].to_numpy()), np.ones(len(rows))])
+        return pd.DataFrame({"step": rows["step"].iloc[:1], "worker": rows["worker"].iloc[:1], "x": [x.astype(np.float64).tobytes()],
+                             "y": [rows["label"].to_numpy().astype(np.float64).tobytes()]})
+
+    def opened(row):
+        y = np.frombuffer(row.y)
+        return row.step // STEPS_TOGETHER * workers + row.worker, (row.step, np.frombuffer(row.x).reshape(len(y), -1), y)
+
+    shares = feed.groupBy("step", "worker").applyInPandas(share, "step long, worker long, x binary, y binary")
+    n_parts = (steps // STEPS_TOGETHER + 1) * workers
+    dealt = shares.rdd.map(opened).partitionBy(n_parts, int).values().persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(feed.sparkSession)
+    dealt.checkpoint()  # else every step's job looks through all that the shares were made from
+    dealt.count()
+    return dealt
+
+
+def _share_gradient(step: int, w: np.ndarray):
+    """(row count, loss sum, gradient sum) of a worker's share of one step."""
+    def gradient(shares):
+        for at, x, y in shares:
+            if at == step:
+                z = x @ w
+                yield len(y), (np.logaddexp(0, z) - y * z).sum(), x.T @ (1 / (1 + np.exp(-z)) - y)
+
+    return gradient
+
+
 def train_binary_head(feed: DataFrame, val: DataFrame, steps: int, steps_per_epoch: int, n_features: int,
                       peak: float = 0.1) -> tuple[np.ndarray, list[tuple]]:
     """Train one logit over the global mini-batches of ``feed`` (``step``, ``worker``, ``values``, ``label``).
 
     Each step every worker returns the gradient sum of its share of the batch, and
     the driver divides their total by the rows of the whole batch, so the number of
-    workers changes nothing but rounding.  Returns the weights and per step
+    workers changes nothing but rounding.  Shares are dealt out once; a step then is a
+    small job on the partitions that hold its own.  Returns the weights and per step
     (step, epoch, rate, train_loss, val_accuracy), the last after whole epochs only.
     """
+    workers = 1 + (feed.agg(F.max("worker")).first()[0] or 0)
+    dealt = _dealt_shares(feed, workers, steps)
     w = np.zeros(n_features + 1)
     mean, square, history = np.zeros_like(w), np.zeros_like(w), []
     for step in range(steps):
-
-        def gradient(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("filepath")
-            x = np.column_stack([np.stack(rows["values"].to_numpy()), np.ones(len(rows))])
-            y, z = rows["label"].to_numpy(), x @ w
-            loss = np.logaddexp(0, z) - y * z
-            return pd.DataFrame({"n": [len(rows)], "loss": [loss.sum()], "gradient": [x.T @ (1 / (1 + np.exp(-z)) - y)]})
-
-        shares = feed.where(F.col("step") == step).groupBy("worker").applyInPandas(gradient, "n long, loss double, gradient array<double>").collect()
-        n, rate = max(1, sum(r.n for r in shares)), learning_rate(step, steps)
-        g = np.sum([r.gradient for r in shares], axis=0) / n if shares else np.zeros_like(w)
+        first = step // STEPS_TOGETHER * workers
+        shares = dealt.context.runJob(dealt, _share_gradient(step, w), range(first, first + workers))
+        n, rate = max(1, sum(share[0] for share in shares)), learning_rate(step, steps)
+        g = np.sum([share[2] for share in shares], axis=0) / n if shares else np.zeros_like(w)
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         w = w - peak * rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-8)
         last = (step + 1) % steps_per_epoch == 0
-        history.append((step, step // steps_per_epoch + 1, rate, sum(r.loss for r in shares) / n, binary_accuracy(val, w) if last else None))
+        loss = float(sum(share[1] for share in shares)) / n
+        history.append((step, step // steps_per_epoch + 1, rate, loss, binary_accuracy(val, w) if last else None))
+    dealt.unpersist()
     return w, history
 
 

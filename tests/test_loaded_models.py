@@ -102,3 +102,10 @@ def test_matrices_hold_all_rows_few_at_a_time(spark):
     matrices = M._matrices(rows, 3)
     assert matrices.map(lambda m: len(m[0])).collect() == [256, 256, 188]
     assert matrices.map(lambda m: (m[0][:, 0].sum(), m[1].sum())).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1])) == (245_000, 350)
+
+
+def test_a_step_reads_few_shares_besides_its_own(spark):
+    feed = spark.range(140).selectExpr("string(id) AS filepath", "id div 2 AS step", "id % 2 AS worker", "array(double(id)) AS values", "1 AS label")
+    dealt = M._dealt_shares(feed, 2, 70)
+    parts = spark.sparkContext.runJob(dealt, lambda shares: [sorted((step, x[0, 0]) for step, x, _ in shares)], [2, 3])
+    assert parts == [[(step, 2.0 * step + worker) for step in range(32, 64)] for worker in (0, 1)]
