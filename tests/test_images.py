@@ -224,3 +224,9 @@ def test_resizing_leaves_session_settings_alone(spark, sf_dir):
     before = spark.conf.get(key)
     assert P.resize_images(spark, sf_dir).count() and P.folder_image_train_feed(spark, sf_dir).count()
     assert spark.conf.get(key) == before
+
+
+def test_crops_leave_python_in_small_pieces(spark):
+    rows = spark.createDataFrame([(1, bytes(3072), 32, 32, 3)], "image_id long, pixels binary, height int, width int, channels int")
+    plan = I.augmented_small(rows, 0, 1, crop=True, flip=True)._jdf.queryExecution().toString()
+    assert "MapInPandas" in plan and "ArrowEvalPython" not in plan
